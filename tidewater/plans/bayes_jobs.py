@@ -101,9 +101,9 @@ def polarity_counts_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted sentiment mix per search query (NULL query included)."""
     scores = vocabulary_scores(spark, tables_dir, keep=["tweet_id", "label", "query"])
     counts = scores.groupBy("query", "label_predicted").agg(F.count(F.lit(1)).alias("rows"))
-    per_query = counts.groupBy("query").agg(F.sum("rows").alias("_all"))
-    return (counts.join(per_query, counts["query"].eqNullSafe(per_query["query"]))
-            .select(counts["query"], "label_predicted", "rows",
+    per_query = counts.groupBy(F.col("query").alias("_q")).agg(F.sum("rows").alias("_all"))
+    return (counts.join(per_query, counts["query"].eqNullSafe(per_query["_q"]))
+            .select("query", "label_predicted", "rows",
                     (F.col("rows") / F.col("_all")).alias("share")))
 
 
@@ -143,7 +143,8 @@ def random_forest_sentiment(spark: SparkSession, tables_dir: str, trees: int = 2
     idf, _ = feat.tfidf_vocabulary(train, "terms", TFIDF_TERMS)
     vocab = sorted(idf)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
-                                    labelCol="label", featuresCol="features")
+                                    labelCol="label", featuresCol="features",
+                                    cacheNodeIds=True, maxMemoryInMB=2048, checkpointInterval=10)
     model = Pipeline(stages=tfidf_vector_stages(vocab, idf) + [forest]).fit(train)
     result = metrics.accuracy(model.transform(test), "label", "prediction")
     model.write().overwrite().save(f"{run_dir(spark, 'random-forest')}/model")

@@ -9,11 +9,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a table that arrives in fewer partitions than the cluster has
+    cores (a single small file is one task) over all cores.
+
+    Large tables already come in many splits and are returned as they are,
+    so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Full scan of one stored table; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder: ``value string``."""
-    return spark.read.text(path)
+    return spread(spark.read.text(path))
