@@ -160,21 +160,29 @@ def write_posts_csv(posts: DataFrame, path: str, mode: str = "errorifexists") ->
     """Writes posts as the archive's headerless CSV.
 
     Field order polarity, tweet_id, created_at, query, screen_name, tweet;
-    every non-null field in double quotes (inner quotes doubled), NULL as an
-    empty unquoted field, ISO-8859-1 with unmappable characters as '?'.
-    Blanks at either end of a field are kept.
+    ISO-8859-1 with unmappable characters as '?'. A NULL field is empty and
+    unquoted, an empty string is ``""``; fields holding quotes, commas,
+    newlines or edge blanks are quoted with inner quotes doubled. (The CSV
+    writer cannot quote every field and still leave NULL fields bare, so
+    plain fields go unquoted; they read back the same.)
     """
     (posts.select(*[F.col(c).cast("string") for c in ARCHIVE_FIELDS])
      .write.mode(mode)
-     .option("quoteAll", True).option("escape", '"').option("quote", '"')
+     .option("quote", '"').option("escape", '"').option("quoteAll", False)
      .option("encoding", ARCHIVE_ENCODING)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", None).option("emptyValue", '""')
+     .option("emptyValue", '""')
      .csv(path))
 
 
+# Marks unquoted empty fields while reading, so that they come back NULL and a
+# quoted empty field ("") comes back as the empty string.
+_UNQUOTED_EMPTY = "\u0000<null>\u0000"
+
+
 def _archive_reader(spark: SparkSession):
     return (spark.read.option("encoding", ARCHIVE_ENCODING).option("multiLine", True)
+            .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
             .option("escape", '"').option("quote", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
