@@ -175,23 +175,26 @@ def tfidf_weights(df: DataFrame, idf: dict[str, float], terms_col: str = "terms"
                   terms_out: str = "terms", weights_out: str = "weights") -> DataFrame:
     """Unit-length TF-IDF of each row over the given vocabulary, map-side only.
 
-    Terms outside the vocabulary are ignored; a row with no vocabulary term
-    gets two empty arrays.
+    The idf map is one literal column (it has at most ``max_features``
+    entries), so no join or regrouping shuffle is needed. Terms outside the
+    vocabulary are ignored; a row with no vocabulary term gets two empty
+    arrays.
     """
     if idf:
         lookup = F.create_map(*[x for t, w in sorted(idf.items()) for x in (F.lit(t), F.lit(w))])
     else:
         lookup = F.create_map().cast("map<string,double>")
+    out = df.withColumn("_idf", lookup)
     known = F.array_sort(F.filter(term_counts(terms_col),
-                                  lambda tc: F.map_contains_key(lookup, tc["term"])))
+                                  lambda tc: F.map_contains_key(F.col("_idf"), tc["term"])))
     raw = F.transform(known, lambda tc: F.struct(
-        tc["term"].alias("term"), (tc["n"] * F.element_at(lookup, tc["term"])).alias("w")))
-    with_raw = df.withColumn("_raw", raw)
+        tc["term"].alias("term"), (tc["n"] * F.element_at(F.col("_idf"), tc["term"])).alias("w")))
+    out = out.withColumn("_raw", raw)
     norm = F.sqrt(F.aggregate(F.col("_raw"), F.lit(0.0), lambda acc, x: acc + x["w"] * x["w"]))
-    return (with_raw.withColumn("_norm", norm)
+    return (out.withColumn("_norm", norm)
             .withColumn(terms_out, F.transform("_raw", lambda x: x["term"]))
             .withColumn(weights_out, F.transform("_raw", lambda x: x["w"] / F.col("_norm")))
-            .drop("_raw", "_norm"))
+            .drop("_raw", "_norm", "_idf"))
 
 
 def label_index(df: DataFrame, label_col: str = "polarity") -> DataFrame:
