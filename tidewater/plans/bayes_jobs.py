@@ -12,7 +12,7 @@ from tidewater.operators import bayes, metrics, sampling
 from tidewater.operators import features as feat
 from tidewater.operators.bayes import class_order
 from tidewater.plans.text_features import TFIDF_TERMS, posts, tfidf_features, tokens_of
-from tidewater.session import run_dir
+from tidewater.session import ensure_checkpoint_dir, run_dir
 
 SCORE_COLUMNS = ["tweet_id", "label", "prob_positive", "probability", "label_predicted"]
 THRESHOLD = 0.7
@@ -130,13 +130,14 @@ def tfidf_vector_stages(vocab: list[str], idf: dict[str, float], terms_col: str
     return [counts, weigh, norm]
 
 
-def random_forest_sentiment(spark: SparkSession, tables_dir: str, trees: int = 200,
-                            max_depth: int = 30, seed: int = 0,
-                            test_fraction: float = 0.2) -> DataFrame:
-    """Random forest on TF-IDF features fitted on the 80% training part;
-    held-out accuracy. The forest is saved with its vocabulary and idf."""
+def random_forest_accuracy(posts_df: DataFrame, trees: int = 200, max_depth: int = 30,
+                           seed: int = 0, test_fraction: float = 0.2,
+                           model_path: str | None = None) -> DataFrame:
+    """Random forest on TF-IDF features fitted on the training part of a
+    random split; held-out ``total, correct, accuracy``. The fitted pipeline
+    (vocabulary, idf, forest) is saved at ``model_path`` when given."""
     from pyspark.ml import Pipeline
-    split = sampling.split_random(posts(spark, tables_dir), test_fraction, seed)
+    split = sampling.split_random(posts_df, test_fraction, seed)
     tokens = feat.tfidf_terms(feat.with_tokens(split))
     train = tokens.where(~F.col("is_test")).withColumn("label", F.col("polarity").cast("double"))
     test = tokens.where(F.col("is_test")).withColumn("label", F.col("polarity").cast("double"))
@@ -146,9 +147,19 @@ def random_forest_sentiment(spark: SparkSession, tables_dir: str, trees: int = 2
                                     labelCol="label", featuresCol="features",
                                     cacheNodeIds=True, maxMemoryInMB=2048, checkpointInterval=10)
     model = Pipeline(stages=tfidf_vector_stages(vocab, idf) + [forest]).fit(train)
-    result = metrics.accuracy(model.transform(test), "label", "prediction")
-    model.write().overwrite().save(f"{run_dir(spark, 'random-forest')}/model")
-    return result
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return metrics.accuracy(model.transform(test), "label", "prediction")
+
+
+def random_forest_sentiment(spark: SparkSession, tables_dir: str, trees: int = 200,
+                            max_depth: int = 30, seed: int = 0,
+                            test_fraction: float = 0.2) -> DataFrame:
+    """Random forest on TF-IDF features of the labelled posts (80/20 split);
+    the forest is saved with its vocabulary and idf."""
+    ensure_checkpoint_dir(spark)
+    return random_forest_accuracy(posts(spark, tables_dir), trees, max_depth, seed, test_fraction,
+                                  f"{run_dir(spark, 'random-forest')}/model")
 
 
 def train_presence_model(spark: SparkSession, tables_dir: str, sample_size: int | None = None,
