@@ -113,3 +113,12 @@ def test_presence_model_sizes(spark, sf0001):
     rows = read_table(spark, sf0001, "labelled_posts").count()
     assert result["total"] == round(0.5 * rows)
     assert 0 <= result["correct"] <= result["total"]
+
+
+def test_sentiment_by_handle(spark, sf0001):
+    rows = sentiment.sentiment_by_handle(spark, sf0001).collect()
+    assert sum(r["rows"] for r in rows) == read_table(spark, sf0001, "labelled_posts").count()
+    shares: dict = {}
+    for r in rows:
+        shares[r["user"]] = shares.get(r["user"], 0.0) + r["share"]
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())

@@ -93,8 +93,7 @@ def _regroup_sorted(df: DataFrame, keep: list[str], key: str, value: str,
     sorted by key; pairs with a NULL key are left out."""
     pair = F.when(F.col(key).isNotNull(),
                   F.struct(F.col(key).alias("k"), F.col(value).alias("v")))
-    grouped = df.groupBy(ROW_ID).agg(*[F.first(c).alias(c) for c in keep],
-                                     F.array_sort(F.collect_list(pair)).alias("_p"))
+    grouped = df.groupBy(ROW_ID, *keep).agg(F.array_sort(F.collect_list(pair)).alias("_p"))
     return grouped.select(*keep, F.transform("_p", lambda p: p["k"]).alias(key_out),
                           F.transform("_p", lambda p: p["v"]).alias(value_out))
 
@@ -119,8 +118,7 @@ def presence(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens",
     exploded = rows.select(ROW_ID, *keep, F.explode_outer(F.array_distinct(tokens_col)).alias("_t"))
     known = vocab.select(F.col("term").alias("_t"), F.lit(True).alias("_known"))
     joined = exploded.join(known, "_t", "left")
-    grouped = joined.groupBy(ROW_ID).agg(
-        *[F.first(c).alias(c) for c in keep],
+    grouped = joined.groupBy(ROW_ID, *keep).agg(
         F.sort_array(F.collect_list(F.when(F.col("_known"), F.col("_t")))).alias("present"))
     return grouped.select(*keep, "present")
 

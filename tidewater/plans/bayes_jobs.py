@@ -7,6 +7,7 @@ from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.operators import bayes, metrics, sampling
 from tidewater.operators import features as feat
@@ -101,10 +102,9 @@ def polarity_counts_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted sentiment mix per search query (NULL query included)."""
     scores = vocabulary_scores(spark, tables_dir, keep=["tweet_id", "label", "query"])
     counts = scores.groupBy("query", "label_predicted").agg(F.count(F.lit(1)).alias("rows"))
-    per_query = counts.groupBy(F.col("query").alias("_q")).agg(F.sum("rows").alias("_all"))
-    return (counts.join(per_query, counts["query"].eqNullSafe(per_query["_q"]))
-            .select("query", "label_predicted", "rows",
-                    (F.col("rows") / F.col("_all")).alias("share")))
+    per_query = Window.partitionBy("query")
+    return counts.select("query", "label_predicted", "rows",
+                         (F.col("rows") / F.sum("rows").over(per_query)).alias("share"))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,22 @@ def classify_posts(spark: SparkSession, tables_dir: str,
     return classify(model, read_table(spark, tables_dir, "eval_posts"), threshold)
 
 
+def sentiment_by_handle(spark: SparkSession, tables_dir: str,
+                        threshold: float = THRESHOLD) -> DataFrame:
+    """Predicted polarity mix per author handle over every labelled post.
+
+    ``user, label_predicted, rows, share``. The grouping is combined inside
+    each task first, so a handle writing a large share of all posts adds one
+    partial row per task; the share window then runs over at most three rows
+    per handle.
+    """
+    from pyspark.sql.window import Window
+    model = classifier.load_model(trained_model_path(spark, tables_dir))
+    scored = classify(model, read_table(spark, tables_dir, "labelled_posts"), threshold)
+    counts = scored.groupBy("user", "label_predicted").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("user")))
+
+
 def prediction_record(scored: DataFrame) -> DataFrame:
     """The prediction-store row: ``_id`` is the tweet id as text, the
     probability is stored as float."""
