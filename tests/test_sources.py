@@ -124,3 +124,25 @@ def test_zipped_csv_scan(spark, tmp_path):
         (0, 1, None, "q", "", 'a "b"'), (4, 2, "d", "e", "f", "g"), (4, 3, "d", "e", "f", "h")]
     assert [r[0].endswith("c.zip") for r in scan.bad_archives.collect()] == [True]
     assert scan.malformed.count() == 1
+
+
+def test_split_fields_and_casts(spark):
+    from tidewater.functions.numeric import cast_columns, percent
+    from tidewater.functions.text import split_fields
+    df = spark.createDataFrame([("a|b|c|d",), ("x",)], "s string")
+    rows = df.select(*split_fields("s", "|", ["f1", "f2", "f3"], 3)).collect()
+    assert [tuple(r) for r in rows] == [("a", "b", "c|d"), ("x", None, None)]
+    typed = cast_columns(spark.createDataFrame([("5", "x")], "a string, b string"),
+                         {"a": "int", "b": "int"}).first()
+    assert (typed["a"], typed["b"]) == (5, None)
+    assert spark.range(1).select(percent(F.lit(0.5642570281124498))).first()[0] == "56.43%"
+
+
+def test_label_table_and_stamped_export(spark, tmp_path):
+    from tidewater.sources.files import read_label_table, write_csv
+    df = spark.createDataFrame([(0.0, "4"), (1.0, "0")], "label_id double, label_predicted string")
+    write_csv(df, str(tmp_path / "labels"))
+    assert sorted(map(tuple, read_label_table(spark, str(tmp_path / "labels")).collect())) == [
+        (0.0, "4"), (1.0, "0")]
+    target = write_csv(df, str(tmp_path / "export"), stamped=True)
+    assert len(target.rsplit("_", 2)[-2]) == 8 and len(target.rsplit("_", 1)[-1]) == 6

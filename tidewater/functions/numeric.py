@@ -45,3 +45,14 @@ def two_decimals(c: Column | str) -> Column:
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as a double, NULL when den is 0."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+def cast_columns(df, types: dict[str, str]):
+    """Casts the named columns; text that does not parse becomes NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def percent(c: Column | str, decimals: int = 2) -> Column:
+    """A ratio printed as a percentage, e.g. 0.5643 -> '56.43%'."""
+    return F.concat(two_decimals(_col(c) * 100) if decimals == 2
+                    else F.format_number(_col(c) * 100, decimals), F.lit("%"))

@@ -174,6 +174,17 @@ def ascii_only(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"[^\x{00}-\x{7F}]", "")
 
 
+def split_fields(c: Column | str, sep: str, names: list[str], limit: int = -1) -> list[Column]:
+    """Splits on a literal separator and names the fields by position.
+
+    Missing fields are NULL (no error on short lines); with ``limit`` the
+    last field keeps any further separators.
+    """
+    import re
+    parts = F.split(_col(c), re.escape(sep), limit)
+    return [F.get(parts, i).alias(n) for i, n in enumerate(names)]
+
+
 def lower_text(c: Column | str) -> Column:
     return F.lower(_col(c))
 

@@ -34,7 +34,7 @@ def write_version(df: DataFrame, root: str) -> str:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of a versioned table."""
-    versions = spark.read.parquet(root)
+    versions = spark.read.option("mergeSchema", True).parquet(root)
     newest = versions.agg(F.max(VERSION_COL)).first()[0]
     return versions.where(F.col(VERSION_COL) == newest).drop(VERSION_COL)
 

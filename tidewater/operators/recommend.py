@@ -30,13 +30,24 @@ def fit_als(ratings: DataFrame, rank: int = 10, iterations: int = 6, reg: float
     return als.fit(ratings)
 
 
+def _flatten(recs: DataFrame, user_col: str, item_col: str) -> DataFrame:
+    exploded = recs.select(user_col, F.posexplode("recommendations").alias("_pos", "_r"))
+    return exploded.select(user_col, (F.col("_pos") + 1).cast("int").alias("rank"),
+                           F.col(f"_r.{item_col}").alias(item_col),
+                           F.col("_r.rating").cast("double").alias("score"))
+
+
+def recommend_for(model: ALSModel, users: DataFrame, k: int = 10, user_col: str = "user_id",
+                  item_col: str = "movie_id") -> DataFrame:
+    """Top ``k`` items for the users in ``users`` (a DataFrame with the user
+    column); unknown users get no rows."""
+    return _flatten(model.recommendForUserSubset(users.select(user_col).distinct(), k),
+                    user_col, item_col)
+
+
 def recommend_all(model: ALSModel, k: int = 10, user_col: str = "user_id",
                   item_col: str = "movie_id") -> DataFrame:
     """``user, rank, item, score`` for the ``k`` highest dot products of every
     user, over every rated item; already-rated items are not excluded and
     scores are not clipped."""
-    recs = model.recommendForAllUsers(k)
-    exploded = recs.select(user_col, F.posexplode("recommendations").alias("_pos", "_r"))
-    return exploded.select(user_col, (F.col("_pos") + 1).cast("int").alias("rank"),
-                           F.col(f"_r.{item_col}").alias(item_col),
-                           F.col("_r.rating").cast("double").alias("score"))
+    return _flatten(model.recommendForAllUsers(k), user_col, item_col)

@@ -9,7 +9,6 @@ resolve the newest row per ``_id`` (see ``tidewater.streaming.store``).
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import contains_any_word, fold_to_ascii
 from tidewater.operators import classifier, metrics, sampling
 from tidewater.session import run_dir
+from tidewater.sources.files import write_csv
 from tidewater.sources.posts import parse_post_json
 from tidewater.sources.tables import read_table
 from tidewater.streaming import store
@@ -197,8 +197,7 @@ def search_and_score(spark: SparkSession, tables_dir: str, keyword: str = "heatw
     records = prediction_record(classify(model, posts, threshold))
     root = out_dir or run_dir(spark, "search")
     store.write_batch(records, f"{root}/predictions", store.next_batch_id(spark, f"{root}/predictions"))
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     current = store.read_latest(spark, f"{root}/predictions")
     mine = current.join(records.select("_id"), "_id", "left_semi")
-    mine.write.option("header", True).option("escape", '"').csv(f"{root}/export_{stamp}")
+    write_csv(mine, f"{root}/export", stamped=True)
     return mine

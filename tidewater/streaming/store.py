@@ -35,7 +35,7 @@ def read_latest(spark: SparkSession, root: str, order: list[str] | None = None,
     """One row per key: the stored row with the largest ``order`` values
     (default: the latest batch), whole. Order columns not in the stored rows'
     business columns are dropped from the result."""
-    stored = spark.read.parquet(root)
+    stored = spark.read.option("mergeSchema", True).parquet(root)
     order = order or [BATCH_COL]
     value_cols = [c for c in stored.columns if c not in (key, BATCH_COL)]
     latest = stored.groupBy(key).agg(F.max_by(
