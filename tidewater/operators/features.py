@@ -6,15 +6,18 @@ to the driver, because their size grows with the data. Per-row features that
 need the vocabulary are computed by exploding ``(row id, term, count)``,
 joining on the term and regrouping by row id; adaptive execution broadcasts
 the vocabulary side when it is measured small and splits hot terms otherwise.
-Only the TF-IDF vocabulary, whose size is capped by ``max_features``, is
-turned into a literal lookup map.
+Only the TF-IDF vocabulary, whose size is capped by ``max_features``, travels
+with the plan, inside MLlib stages that look terms up in a hash map.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, HashingTF,
+                                Normalizer)
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -169,30 +172,37 @@ def tfidf_terms(df: DataFrame, tokens_col: str = "tokens", out: str = "terms") -
     return df.withColumn(out, terms_of(F.array_join(F.col(tokens_col), " ")))
 
 
-def tfidf_weights(df: DataFrame, idf: dict[str, float], terms_col: str = "terms",
-                  terms_out: str = "terms", weights_out: str = "weights") -> DataFrame:
-    """Unit-length TF-IDF of each row over the given vocabulary, map-side only.
+def tfidf_vectorizer(idf: dict[str, float], terms_col: str = "terms",
+                     out: str = "features") -> PipelineModel:
+    """Fixed-vocabulary TF-IDF as MLlib stages: term counts over the sorted
+    vocabulary (a hash lookup per term), times idf, scaled to unit length.
 
-    The idf map is one literal column (it has at most ``max_features``
-    entries), so no join or regrouping shuffle is needed. Terms outside the
-    vocabulary are ignored; a row with no vocabulary term gets two empty
-    arrays.
+    The vocabulary has at most ``max_features`` terms, so it travels with the
+    stages; everything runs map-side in the JVM.
     """
-    if idf:
-        lookup = F.create_map(*[x for t, w in sorted(idf.items()) for x in (F.lit(t), F.lit(w))])
-    else:
-        lookup = F.create_map().cast("map<string,double>")
-    out = df.withColumn("_idf", lookup)
-    known = F.array_sort(F.filter(term_counts(terms_col),
-                                  lambda tc: F.map_contains_key(F.col("_idf"), tc["term"])))
-    raw = F.transform(known, lambda tc: F.struct(
-        tc["term"].alias("term"), (tc["n"] * F.element_at(F.col("_idf"), tc["term"])).alias("w")))
-    out = out.withColumn("_raw", raw)
-    norm = F.sqrt(F.aggregate(F.col("_raw"), F.lit(0.0), lambda acc, x: acc + x["w"] * x["w"]))
-    return (out.withColumn("_norm", norm)
-            .withColumn(terms_out, F.transform("_raw", lambda x: x["term"]))
-            .withColumn(weights_out, F.transform("_raw", lambda x: x["w"] / F.col("_norm")))
-            .drop("_raw", "_norm", "_idf"))
+    vocab = sorted(idf)
+    counts = CountVectorizerModel.from_vocabulary(vocab or [""], inputCol=terms_col,
+                                                  outputCol="_tf")
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense([idf.get(t, 0.0) for t in vocab] or [0.0]),
+                               inputCol="_tf", outputCol="_tfidf")
+    norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol=out)
+    return PipelineModel(stages=[counts, weigh, norm])
+
+
+def tfidf_weights(df: DataFrame, idf: dict[str, float], terms_col: str = "terms",
+                  terms_out: str = "terms", weights_out: str = "weights") -> DataFrame:
+    """Unit-length TF-IDF of each row over the given vocabulary as two aligned
+    arrays (terms ascending). Terms outside the vocabulary are ignored; a row
+    with no vocabulary term gets two empty arrays. Adds ``features`` (the
+    sparse vector) as well."""
+    vocab = F.array(*[F.lit(t) for t in sorted(idf)]) if idf else F.array().cast("array<string>")
+    vectors = tfidf_vectorizer(idf, terms_col).transform(df).drop("_tf", "_tfidf")
+    parts = sparse_parts("features")
+    return (vectors.withColumn("_parts", parts)
+            .withColumn(terms_out, F.transform(F.col("_parts.indices"),
+                                               lambda i: F.element_at(vocab, i + 1)))
+            .withColumn(weights_out, F.col("_parts.values"))
+            .drop("_parts"))
 
 
 def label_index(df: DataFrame, label_col: str = "polarity") -> DataFrame:

@@ -48,9 +48,7 @@ def naive_bayes_hashed_scores(spark: SparkSession, tables_dir: str,
     """MLlib multinomial NB on 2^18 hashed term counts of every labelled post."""
     train = feat.hashed_features(tokens_of(spark, tables_dir))
     classes = [c for c, _ in class_order(train, "polarity")]
-    train = train.withColumn("label_index", F.element_at(
-        F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))]),
-        F.col("polarity")))
+    train = train.withColumn("label_index", _label_index_column(classes))
     model = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=1.0,
                        modelType="multinomial").fit(train)
     evals = feat.hashed_features(_eval_rows(spark, tables_dir))
@@ -68,14 +66,26 @@ def bernoulli_nb_scores(spark: SparkSession, tables_dir: str,
     return bayes.with_posterior(scored, model.classes, threshold).select(*SCORE_COLUMNS)
 
 
+def _label_index_column(classes: list[int], label_col: str = "polarity"):
+    """Class index per label, in label-index order (most frequent first)."""
+    pairs = [x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))]
+    return F.element_at(F.create_map(*pairs), F.col(label_col))
+
+
 def tfidf_naive_bayes_scores(spark: SparkSession, tables_dir: str,
                              threshold: float = THRESHOLD) -> DataFrame:
-    """Multinomial NB fed unit-length TF-IDF weights over the top 2500 terms."""
+    """Multinomial NB (MLlib, smoothing 1) fed unit-length TF-IDF weights over
+    the 2500 most frequent terms; the model is classes x vocabulary, bounded
+    by the vocabulary cap."""
     idf, (train, evals) = tfidf_features(tokens_of(spark, tables_dir),
                                          [_eval_rows(spark, tables_dir)], TFIDF_TERMS)
-    model = bayes.fit_weighted_multinomial(train, sorted(idf))
-    scored = bayes.score(model, evals, "weights", "terms", ["tweet_id", "label"], "weights")
-    return bayes.with_posterior(scored, model.classes, threshold).select(*SCORE_COLUMNS)
+    classes = [c for c, _ in class_order(train, "polarity")]
+    model = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=1.0,
+                       modelType="multinomial").fit(
+        train.withColumn("label_index", _label_index_column(classes)))
+    scored = model.transform(evals).withColumn("scores", vector_to_array("rawPrediction"))
+    return bayes.with_posterior(scored.select("tweet_id", "label", "scores"), classes,
+                                threshold).select(*SCORE_COLUMNS)
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,18 +128,6 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("total", F.col("train_rows") + F.col("test_rows"))
 
 
-def tfidf_vector_stages(vocab: list[str], idf: dict[str, float], terms_col: str = "terms"):
-    """JVM stages turning a terms array into unit-length TF-IDF vectors:
-    counts over a fixed vocabulary, times idf, scaled to unit length."""
-    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-    from pyspark.ml.linalg import Vectors
-    counts = CountVectorizerModel.from_vocabulary(vocab, inputCol=terms_col, outputCol="_tf")
-    weigh = ElementwiseProduct(scalingVec=Vectors.dense([idf[t] for t in vocab]),
-                               inputCol="_tf", outputCol="_tfidf")
-    norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol="features")
-    return [counts, weigh, norm]
-
-
 def random_forest_accuracy(posts_df: DataFrame, trees: int = 200, max_depth: int = 30,
                            seed: int = 0, test_fraction: float = 0.2,
                            model_path: str | None = None) -> DataFrame:
@@ -142,11 +140,10 @@ def random_forest_accuracy(posts_df: DataFrame, trees: int = 200, max_depth: int
     train = tokens.where(~F.col("is_test")).withColumn("label", F.col("polarity").cast("double"))
     test = tokens.where(F.col("is_test")).withColumn("label", F.col("polarity").cast("double"))
     idf, _ = feat.tfidf_vocabulary(train, "terms", TFIDF_TERMS)
-    vocab = sorted(idf)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
                                     labelCol="label", featuresCol="features",
                                     cacheNodeIds=True, maxMemoryInMB=2048, checkpointInterval=10)
-    model = Pipeline(stages=tfidf_vector_stages(vocab, idf) + [forest]).fit(train)
+    model = Pipeline(stages=[*feat.tfidf_vectorizer(idf).stages, forest]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
     return metrics.accuracy(model.transform(test), "label", "prediction")
