@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import keyed
 from tidewater.operators.relational import regex_match, where_greater
 
+# Made-up contact addresses for the test.
 ADDRESSES = [(1, "Sun st 1"), (2, "Vale 2"), (3, "Oak 3"), (4, "Sea 4"), (5, None)]
 
 
@@ -86,3 +87,19 @@ def test_versions_never_overwrite(spark, tmp_path):
     keyed.write_version(spark.createDataFrame([(2,)], "_id long"), root)
     assert _ids(keyed.read_current(spark, root)) == [2]
     assert spark.read.parquet(root).select("version").distinct().count() == 2
+
+
+def test_store_batches_replay_and_compaction(spark, tmp_path):
+    from tidewater.operators.keyed import read_current
+    from tidewater.streaming import store
+    root = str(tmp_path / "store")
+    first = spark.createDataFrame([("1", "a"), ("2", "b")], "_id string, v string")
+    second = spark.createDataFrame([("2", "c"), ("3", "d")], "_id string, v string")
+    store.write_batch(first, root, 0)
+    store.write_batch(second, root, 1)
+    store.write_batch(second, root, 1)
+    assert store.next_batch_id(spark, root) == 2
+    latest = sorted(map(tuple, store.read_latest(spark, root).collect()))
+    assert latest == [("1", "a"), ("2", "c"), ("3", "d")]
+    store.compact(spark, root, str(tmp_path / "snapshot"))
+    assert sorted(map(tuple, read_current(spark, str(tmp_path / "snapshot")).collect())) == latest

@@ -98,6 +98,7 @@ def test_parse_post_json(spark):
     assert back["1"]["tweet"] == "hi & bye" and back["9007199254740993"]["tweet"] == "Heatwave now"
 
 
+# Made-up archive rows for the test, with NULL, empty, quoted and multi-line fields.
 CSV_ROWS = [(0, 1, None, "q", "", 'said "hi"\nnext\r\nline  '), (4, 2, "d", None, " u ", "日本 é\ttab")]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import (cleanse_tokens, contains_any_word, fold_to_ascii,
                                       split_whitespace, WHITESPACE_CLASS)
 
+# Made-up posts for the test; the addresses and links are invented.
 CLEANSE_CASES = [
     ("@ann Loving the #Sunshine!! http://t.co/x1", ["loving", "sunshine"]),
     ("<b>Great</b> fish &amp; chips", ["great", "fish", "chips"]),

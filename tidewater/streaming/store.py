@@ -42,3 +42,12 @@ def read_latest(spark: SparkSession, root: str, order: list[str] | None = None,
         F.struct(*[F.col(c) for c in value_cols]),
         F.struct(*[F.col(c) for c in order])).alias("_row"))
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+
+
+def compact(spark: SparkSession, root: str, out_root: str,
+            order: list[str] | None = None) -> str:
+    """Writes the store resolved to one row per key as a new table version
+    under ``out_root`` (the batch folders are left as they are), so readers
+    of the snapshot need no resolution; returns the version path."""
+    from tidewater.operators.keyed import write_version
+    return write_version(read_latest(spark, root, order), out_root)
