@@ -132,13 +132,17 @@ def random_forest_accuracy(posts_df: DataFrame, trees: int = 200, max_depth: int
                            seed: int = 0, test_fraction: float = 0.2,
                            model_path: str | None = None) -> DataFrame:
     """Random forest on TF-IDF features fitted on the training part of a
-    random split; held-out ``total, correct, accuracy``. The fitted pipeline
-    (vocabulary, idf, forest) is saved at ``model_path`` when given."""
+    random split; held-out ``total, correct, accuracy``. Labels are indexed
+    as classes (most frequent first); a test label unseen in training counts
+    as wrong. The fitted pipeline (vocabulary, idf, forest) is saved at
+    ``model_path`` when given."""
     from pyspark.ml import Pipeline
     split = sampling.split_random(posts_df, test_fraction, seed)
     tokens = feat.tfidf_terms(feat.with_tokens(split))
-    train = tokens.where(~F.col("is_test")).withColumn("label", F.col("polarity").cast("double"))
-    test = tokens.where(F.col("is_test")).withColumn("label", F.col("polarity").cast("double"))
+    classes = [c for c, _ in class_order(tokens.where(~F.col("is_test")), "polarity")]
+    labelled = tokens.withColumn("label", _label_index_column(classes))
+    train = labelled.where(~F.col("is_test"))
+    test = labelled.where(F.col("is_test"))
     idf, _ = feat.tfidf_vocabulary(train, "terms", TFIDF_TERMS)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
                                     labelCol="label", featuresCol="features",
