@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import (cleanse_tokens, contains_any_word, fold_to_ascii,
-                                      split_whitespace, WHITESPACE_CLASS)
+from tidewater.functions.text import (WHITESPACE_CHARS, WHITESPACE_CLASS, cleanse_tokens,
+                                      contains_any_word, fold_to_ascii, split_whitespace,
+                                      with_cleansed_tokens)
 
 # Made-up posts for the test; the addresses and links are invented.
 CLEANSE_CASES = [
@@ -38,6 +39,7 @@ CLEANSE_CASES = [
 def test_cleanse_tokens(spark, text, tokens):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(cleanse_tokens("t")).first()[0] == tokens
+    assert with_cleansed_tokens(df, "t", "tok").select("tok").first()[0] == tokens
 
 
 def test_placeholder_case_kept_without_final_lowering(spark):
@@ -46,6 +48,10 @@ def test_placeholder_case_kept_without_final_lowering(spark):
         "mail", "bobUSERTAGGING", "aURL"]
 
 
+def test_whitespace_chars_are_python_whitespace():
+    assert set(WHITESPACE_CHARS) == {chr(c) for c in range(0x110000) if chr(c).isspace()}
+
+
 def test_whitespace_class_is_python_whitespace():
     python_ws = {chr(c) for c in range(0x110000) if chr(c).isspace()}
     listed = set()

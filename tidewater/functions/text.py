@@ -29,7 +29,7 @@ from __future__ import annotations
 import string
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space as Python's str.split() sees it: the Unicode White_Space
@@ -39,6 +39,10 @@ WHITESPACE_CLASS = (r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}"
                     r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
 SPACE_RUN = f"[{WHITESPACE_CLASS}]+"
 NON_SPACE_RUN = f"[^{WHITESPACE_CLASS}]+"
+# The same characters listed one by one, for translate().
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 # The 32 ASCII punctuation characters (Python's string.punctuation).
 ASCII_PUNCTUATION = string.punctuation
@@ -67,7 +71,6 @@ HASHTAG_PATTERN = f"#({NON_SPACE_RUN})"
 
 # Curly quotes are split off as tokens of their own.
 CURLY_QUOTES = "‘’“”"
-CURLY_QUOTE_PATTERN = f"([{CURLY_QUOTES}])"
 
 # Fused words split after their third letter: cannot, gimme, gonna, gotta,
 # lemme, wanna ('wanna' only before white space or the end).
@@ -92,20 +95,35 @@ def _col(c: Column | str) -> Column:
 
 
 def split_whitespace(c: Column | str) -> Column:
-    """Python-style ``str.split()``: white-space runs, no empty tokens."""
-    return F.filter(F.split(_col(c), SPACE_RUN), lambda t: t != "")
+    """Python-style ``str.split()``: white-space runs, no empty tokens.
 
+    Every white-space character is first turned into a plain space, so the
+    split is on a single character.
+    """
+    spaced = F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.filter(F.split(spaced, " "), lambda t: t != "")
 
-def html_to_text(c: Column | str) -> Column:
-    """Step 1: remove scripts, styles, comments and tags; decode entities."""
+
+def strip_tags(c: Column | str) -> Column:
+    """Scripts, styles and comments with their content, then other tags."""
     out = _col(c)
     for pattern in (SCRIPT_ELEMENT, STYLE_ELEMENT, HTML_COMMENT, HTML_TAG):
         out = F.regexp_replace(out, pattern, "")
+    return out
+
+
+def decode_entities(c: Column | str) -> Column:
+    out = _col(c)
     for entity, text in HTML_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(text))
     return out
 
 
+def html_to_text(c: Column | str) -> Column:
+    """Step 1: remove scripts, styles, comments and tags; decode entities."""
+    return decode_entities(strip_tags(c))
+
+
 def mask_urls(c: Column | str, token: str = URL_TOKEN) -> Column:
     return F.regexp_replace(_col(c), URL_PATTERN, token)
 
@@ -123,11 +141,23 @@ def strip_punctuation(c: Column | str) -> Column:
     return F.translate(_col(c), ASCII_PUNCTUATION, "")
 
 
+FUSED_WORD_LIST = ["cannot", "gimme", "gonna", "gotta", "lemme", "wanna"]
+
+
+def pad_quotes(c: Column | str) -> Column:
+    out = _col(c)
+    for quote in CURLY_QUOTES:
+        out = F.replace(out, F.lit(quote), F.lit(f" {quote} "))
+    return out
+
+
+def split_fused(c: Column | str) -> Column:
+    return F.regexp_replace(_col(c), FUSED_WORDS, FUSED_WORDS_REPLACEMENT)
+
+
 def word_tokens(c: Column | str) -> Column:
     """Step 7: curly quotes and fused words split, then a white-space split."""
-    out = F.regexp_replace(_col(c), CURLY_QUOTE_PATTERN, " $1 ")
-    out = F.regexp_replace(out, FUSED_WORDS, FUSED_WORDS_REPLACEMENT)
-    return split_whitespace(out)
+    return split_whitespace(split_fused(pad_quotes(c)))
 
 
 def drop_stopwords(tokens: Column | str, stop_words: list[str] | None = None) -> Column:
@@ -164,6 +194,45 @@ def cleanse_tokens(c: Column | str, stop_words: list[str] | None = None,
     return tokens
 
 
+def with_cleansed_tokens(df: DataFrame, text_col: str, out: str = "tokens",
+                         stop_words: list[str] | None = None,
+                         lower_result: bool = True) -> DataFrame:
+    """``cleanse_tokens`` as a chain of projections, for whole tables.
+
+    Each step is its own projection over one working column, so a step can
+    skip its regular expressions with a plain substring test ('<', '&',
+    'www.' or 'http', '@', '#', a fused word) without repeating the steps
+    before it. The result equals ``cleanse_tokens``.
+    """
+    w = "_cleansing"
+    x = F.col(w)
+
+    def guarded(needles: list[str], change: Column) -> Column:
+        hit = x.contains(needles[0])
+        for needle in needles[1:]:
+            hit = hit | x.contains(needle)
+        return F.when(hit, change).otherwise(x)
+
+    steps = [
+        guarded(["<"], strip_tags(x)),
+        guarded(["&"], decode_entities(x)),
+        F.lower(x),
+        guarded(["www.", "http"], mask_urls(x)),
+        guarded(["@"], mask_mentions(x)),
+        guarded(["#"], unwrap_hashtags(x)),
+        strip_punctuation(x),
+        pad_quotes(x),
+        guarded(FUSED_WORD_LIST, split_fused(x)),
+    ]
+    out_df = df.withColumn(w, F.coalesce(F.col(text_col), F.lit("")))
+    for step in steps:
+        out_df = out_df.withColumn(w, step)
+    tokens = drop_stopwords(split_whitespace(x), stop_words)
+    if lower_result:
+        tokens = F.transform(tokens, lambda t: F.lower(t))
+    return out_df.withColumn(out, tokens).drop(w)
+
+
 def cleanse(c: Column | str, stop_words: list[str] | None = None) -> Column:
     """The cleansed tokens joined by single spaces."""
     return F.array_join(cleanse_tokens(c, stop_words), " ")

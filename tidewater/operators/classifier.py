@@ -21,7 +21,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import cleanse_tokens, default_stop_words
+from tidewater.functions.text import default_stop_words, with_cleansed_tokens
 from tidewater.operators.features import HASH_BUCKETS
 
 NEUTRAL = 2
@@ -49,10 +49,9 @@ class PostCleanser(Transformer, HasInputCol, HasOutputCol,
         self._set(**kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(
-            self.getOutputCol(),
-            cleanse_tokens(F.col(self.getInputCol()), self.getOrDefault(self.stopWords),
-                           self.getOrDefault(self.lowerResult)))
+        return with_cleansed_tokens(dataset, self.getInputCol(), self.getOutputCol(),
+                                    self.getOrDefault(self.stopWords),
+                                    self.getOrDefault(self.lowerResult))
 
 
 def fit_sentiment_model(train: DataFrame, text_col: str = "tweet", label_col: str = "polarity",

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.functions.text import cleanse_tokens, terms_of
+from tidewater.functions.text import terms_of, with_cleansed_tokens
 from tidewater.operators.ranking import global_rank
 
 HASH_BUCKETS = 1 << 18
@@ -31,7 +31,8 @@ ROW_ID = "_row"
 
 def with_tokens(df: DataFrame, text_col: str = "tweet", out: str = "tokens",
                 stop_words: list[str] | None = None, lower_result: bool = True) -> DataFrame:
-    return df.withColumn(out, cleanse_tokens(F.col(text_col), stop_words, lower_result))
+    """Adds the cleansed tokens of ``text_col`` (see ``functions.text``)."""
+    return with_cleansed_tokens(df, text_col, out, stop_words, lower_result)
 
 
 def term_counts(tokens: Column | str) -> Column:
