@@ -147,3 +147,15 @@ def test_label_table_and_stamped_export(spark, tmp_path):
         (0.0, "4"), (1.0, "0")]
     target = write_csv(df, str(tmp_path / "export"), stamped=True)
     assert len(target.rsplit("_", 2)[-2]) == 8 and len(target.rsplit("_", 1)[-1]) == 6
+
+
+def test_filter_posts_limit_takes_newest_ids_once(spark):
+    rows = [(dt.datetime(2026, 9, 1, h), i, "", "", "ferry now", "en", [], None, None)
+            for h, i in [(3, 10), (1, 10), (2, 30), (4, 20), (5, 5)]]
+    posts = spark.createDataFrame(rows, "received_at timestamp, tweet_id long, created_at string, "
+                                        "screen_name string, text string, lang string, "
+                                        "hashtags array<string>, lon double, lat double")
+    got = filter_posts(posts, track=["FERRY"], limit=2).collect()
+    assert sorted((r["tweet_id"], r["received_at"].hour) for r in got) == [(20, 4), (30, 2)]
+    again = filter_posts(posts, limit=3).collect()
+    assert sorted((r["tweet_id"], r["received_at"].hour) for r in again) == [(10, 1), (20, 4), (30, 2)]
