@@ -7,7 +7,6 @@ import string
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidewater.functions.text import (WHITESPACE_CHARS, WHITESPACE_CLASS, cleanse_tokens,
                                       contains_any_word, fold_to_ascii, split_whitespace,
