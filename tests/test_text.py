@@ -96,3 +96,9 @@ def test_keyword_as_whole_token(spark):
 def test_punctuation_list_is_ascii():
     from tidewater.functions.text import ASCII_PUNCTUATION
     assert ASCII_PUNCTUATION == string.punctuation and len(ASCII_PUNCTUATION) == 32
+
+
+def test_named_entities(spark):
+    from tidewater.functions.text import html_to_text
+    df = spark.createDataFrame([("a&nbsp;b &copy; &hellip;&amp;rsquo; &#39;",)], "t string")
+    assert df.select(html_to_text("t")).first()[0] == "a\u00a0b © …&rsquo; &#39;"

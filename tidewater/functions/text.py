@@ -52,11 +52,16 @@ URL_TOKEN = "URL"
 MENTION_TOKEN = "USERTAGGING"
 
 # HTML entities decoded in step 1, in this order; '&amp;' comes last so that
-# '&amp;lt;' decodes to the text '&lt;' and not to '<'.
+# '&amp;lt;' decodes to the text '&lt;' and not to '<'. These are the named
+# entities common in posts; numeric references are left as they are.
 HTML_ENTITIES = [
     ("&quot;", '"'), ("&QUOT;", '"'), ("&apos;", "'"),
     ("&lt;", "<"), ("&LT;", "<"), ("&gt;", ">"), ("&GT;", ">"),
-    ("&nbsp;", "\u00a0"),
+    ("&nbsp;", "\u00a0"), ("&copy;", "©"), ("&COPY;", "©"), ("&reg;", "®"), ("&REG;", "®"),
+    ("&trade;", "™"), ("&hellip;", "…"), ("&mdash;", "—"), ("&ndash;", "–"),
+    ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&ldquo;", "“"), ("&rdquo;", "”"),
+    ("&laquo;", "«"), ("&raquo;", "»"), ("&middot;", "·"), ("&bull;", "•"),
+    ("&deg;", "°"), ("&euro;", "€"), ("&pound;", "£"),
     ("&amp;", "&"), ("&AMP;", "&"),
 ]
 

@@ -20,7 +20,7 @@ WITH p AS (
          json_extract(payload, '$.coordinates.coordinates[1]')::DOUBLE AS lat
   FROM v WHERE id_type IN ('BIGINT', 'UBIGINT') AND text IS NOT NULL
 )
-SELECT received_at, concat_ws(chr(9), translate(coalesce(tweet_id::VARCHAR, ''), chr(10) || chr(13) || chr(9), '   '), translate(coalesce(created_at, ''), chr(10) || chr(13) || chr(9), '   '), translate(coalesce('[{''track'': [''heatwave'', ''ferry'']}, {''language'': ''en''}, {''locations'': ''-130,-20,100,50''}]', ''), chr(10) || chr(13) || chr(9), '   '), translate(coalesce(screen_name, ''), chr(10) || chr(13) || chr(9), '   '), translate(coalesce(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(text, '(?is)<script(?:[\s/][^>]*)?>.*?(?:</script[^>]*>|\z)', '', 'g'), '(?is)<style(?:[\s/][^>]*)?>.*?(?:</style[^>]*>|\z)', '', 'g'), '(?s)<!--.*?(?:-->|\z)', '', 'g'), '<[A-Za-z/!][^>]*>', '', 'g'), '&quot;', '"'), '&QUOT;', '"'), '&apos;', ''''), '&lt;', '<'), '&LT;', '<'), '&gt;', '>'), '&GT;', '>'), '&nbsp;', chr(160)), '&amp;', '&'), '&AMP;', '&'), ''), chr(10) || chr(13) || chr(9), '   ')) AS line
+SELECT received_at, concat_ws(chr(9), translate(coalesce(tweet_id::VARCHAR, ''), chr(10) || chr(13) || chr(9), '   '), translate(coalesce(created_at, ''), chr(10) || chr(13) || chr(9), '   '), translate(coalesce('[{''track'': [''heatwave'', ''ferry'']}, {''language'': ''en''}, {''locations'': ''-130,-20,100,50''}]', ''), chr(10) || chr(13) || chr(9), '   '), translate(coalesce(screen_name, ''), chr(10) || chr(13) || chr(9), '   '), translate(coalesce(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(text, '(?is)<script(?:[\s/][^>]*)?>.*?(?:</script[^>]*>|\z)', '', 'g'), '(?is)<style(?:[\s/][^>]*)?>.*?(?:</style[^>]*>|\z)', '', 'g'), '(?s)<!--.*?(?:-->|\z)', '', 'g'), '<[A-Za-z/!][^>]*>', '', 'g'), '&quot;', '"'), '&QUOT;', '"'), '&apos;', ''''), '&lt;', '<'), '&LT;', '<'), '&gt;', '>'), '&GT;', '>'), '&nbsp;', chr(160)), '&copy;', '©'), '&COPY;', '©'), '&reg;', '®'), '&REG;', '®'), '&trade;', '™'), '&hellip;', '…'), '&mdash;', '—'), '&ndash;', '–'), '&lsquo;', '‘'), '&rsquo;', '’'), '&ldquo;', '“'), '&rdquo;', '”'), '&laquo;', '«'), '&raquo;', '»'), '&middot;', '·'), '&bull;', '•'), '&deg;', '°'), '&euro;', '€'), '&pound;', '£'), '&amp;', '&'), '&AMP;', '&'), ''), chr(10) || chr(13) || chr(9), '   ')) AS line
 FROM posts
 WHERE lang = 'en' AND (
   regexp_matches(lower(text), '(^|[^\pL\pN_])(heatwave|ferry)([^\pL\pN_]|$)')
