@@ -28,7 +28,7 @@ CLEANSE_CASES = [
     ("&amp;lt;3 &QUOT;hi&QUOT;", ["lt3", "hi"]),
     ("gonna wanna lemme gimme gotta", ["gon", "na", "wan", "na", "lem", "gim", "got", "ta"]),
     ("“quoted” cat’s", ["“", "quoted", "”", "cat", "’"]),
-    ("tab\there nbsp em", ["tab", "nbsp", "em"]),
+    ("tab\there\u00a0nbsp\u2003em", ["tab", "nbsp", "em"]),
     (None, []),
     ("", []),
 ]
