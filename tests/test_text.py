@@ -73,7 +73,7 @@ def test_whitespace_class_is_python_whitespace():
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(list("ab é\t\n  　\x1c.")),
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab \u00e9\t\n\u00a0\u2003\u3000\x1c.")),
                         max_size=12), min_size=1, max_size=8))
 def test_split_whitespace_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
