@@ -61,3 +61,12 @@ def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(6)
     ranked = global_rank(df, [F.col("k").asc()]).collect()
     assert sorted((r["rank"], r["k"]) for r in ranked) == [(i + 1, i) for i in range(5000)]
+
+
+def test_global_rank_splits_a_large_tied_group(spark):
+    df = spark.range(0, 3000).select(F.when(F.col("id") < 1000, F.lit(0)).otherwise(F.col("id"))
+                                     .alias("k")).repartition(3)
+    ranked = global_rank(df, [F.col("k").asc()], num_partitions=6)
+    assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 3001))
+    sizes = [r["n"] for r in ranked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert max(sizes) < 1000
