@@ -40,13 +40,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rows tied on every order key are interchangeable; numbering them by
     # their input position lets the range partitioner split a large tied
     # group over several tasks instead of sorting it in one.
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
     full_order = list(order) + [F.col("_tie").asc()]
-    sorted_rows = (keyed.repartitionByRange(parts, *full_order)
+    # Without an explicit count the shuffle uses the session's partitions and
+    # adaptive execution may merge small ones.
+    ranged = (keyed.repartitionByRange(num_partitions, *full_order) if num_partitions
+              else keyed.repartitionByRange(*full_order))
+    sorted_rows = (ranged
                    .sortWithinPartitions(*full_order)
                    .drop("_tie")
                    .checkpoint(eager=True))
