@@ -64,12 +64,15 @@ def fit_sentiment_model(train: DataFrame, text_col: str = "tweet", label_col: st
     """
     cleanser = PostCleanser(inputCol=text_col, outputCol="tokens")
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    featurized = hashing.transform(cleanser.transform(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The label index needs only the label column, so it is fitted on the raw
+    # rows (Catalyst prunes the text away). The featurized rows are kept for
+    # the passes of the classifier fit, so the text is cleansed once.
     indexer = StringIndexer(inputCol=label_col, outputCol="label_index",
-                            stringOrderType="frequencyDesc").fit(featurized)
-    indexed = indexer.transform(featurized)
+                            stringOrderType="frequencyDesc").fit(train)
+    featurized = indexer.transform(hashing.transform(cleanser.transform(train))).select(
+        "features", "label_index").persist(StorageLevel.MEMORY_AND_DISK)
     bayes = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing,
-                       modelType="multinomial", probabilityCol="probability_vector").fit(indexed)
+                       modelType="multinomial", probabilityCol="probability_vector").fit(featurized)
     featurized.unpersist()
     decode = IndexToString(inputCol="prediction", outputCol="predicted_polarity",
                            labels=list(indexer.labels))
