@@ -94,10 +94,17 @@ def test_search_and_score(spark, sf0001):
 
 
 def test_live_feed_equals_relay_then_scoring(spark, sf0001):
+    from tidewater.operators.classifier import load_model
+    from tidewater.operators.keyed import latest_per_key
+    from tidewater.streaming import feeds
     live = sorted(map(tuple, streams.live_feed_sentiment(spark, sf0001).collect()))
-    relayed = streams.relay_json_feed(spark, sf0001)
-    assert relayed.count() >= len(live) > 0
-    assert len({r[0] for r in live}) == len(live)
+    model = load_model(sentiment.trained_model_path(spark, sf0001))
+    payloads = read_table(spark, sf0001, "post_json")
+    scored = feeds.score_wire_lines(feeds.relay_lines(payloads), model).where(~F.col("quarantined"))
+    expected = latest_per_key(scored.drop("quarantined"), "_id", "received_at").select(
+        "_id", "date", "query", "user", "tweet", "polarity", "probability")
+    assert live == sorted(map(tuple, expected.collect()))
+    assert len({r[0] for r in live}) == len(live) > 0
 
 
 def test_forest_separates_separable_posts(spark):

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators.classifier import load_model
 from tidewater.plans.sentiment import trained_model_path
 from tidewater.session import run_dir
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import table_path
 from tidewater.streaming import feeds
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = read_table(spark, tables_dir, name).schema
+    schema = spark.read.parquet(table_path(tables_dir, name)).schema
     return feeds.read_stream(spark, tables_dir, schema, pathGlobFilter=f"{name}.parquet")
 
 
