@@ -103,3 +103,26 @@ def test_store_batches_replay_and_compaction(spark, tmp_path):
     assert latest == [("1", "a"), ("2", "c"), ("3", "d")]
     store.compact(spark, root, str(tmp_path / "snapshot"))
     assert sorted(map(tuple, read_current(spark, str(tmp_path / "snapshot")).collect())) == latest
+
+
+def test_first_contacts_sorted_both_directions(spark, sf0001):
+    from tidewater.plans import contacts
+    rows = [(r["_id"], r["name"]) for r in
+            spark.read.parquet(f"{sf0001}/contacts.parquet").select("_id", "name").collect()]
+
+    def key_bytes(name):
+        return name.encode("utf-8")
+
+    asc = sorted(rows, key=lambda r: (r[1] is not None, key_bytes(r[1]) if r[1] else b"", r[0]))
+    nulls = [r for r in rows if r[1] is None]
+    named = sorted((r for r in rows if r[1] is not None), key=lambda r: r[0])
+    named = sorted(named, key=lambda r: key_bytes(r[1]), reverse=True)
+    desc = named + sorted(nulls, key=lambda r: r[0])
+    for descending, expected in ((False, asc), (True, desc)):
+        got = contacts.first_contacts_sorted(spark, sf0001, n=10, descending=descending).collect()
+        assert [(r["rank"], r["_id"]) for r in got] == [(i + 1, r[0]) for i, r in enumerate(expected[:10])]
+
+
+def test_delete_many_without_predicate_empties_the_table(spark, sf0001):
+    from tidewater.plans import contacts
+    assert contacts.delete_many_contacts(spark, sf0001, pattern=None).count() == 0
