@@ -129,3 +129,15 @@ def test_sentiment_by_handle(spark, sf0001):
     for r in rows:
         shares[r["user"]] = shares.get(r["user"], 0.0) + r["share"]
     assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+
+
+def test_search_rerun_replaces_rows(spark, sf0001, tmp_path):
+    from tidewater.streaming import store
+    out = str(tmp_path / "search")
+    first = sentiment.search_and_score(spark, sf0001, keyword="heatwave", limit=3, out_dir=out)
+    second = sentiment.search_and_score(spark, sf0001, keyword="Heatwave", limit=3, out_dir=out)
+    assert first.count() == second.count()
+    latest = store.read_latest(spark, f"{out}/predictions").collect()
+    assert len(latest) == len({r["_id"] for r in latest}) == second.count()
+    assert {r["query"] for r in latest} == {"Heatwave"}
+    assert store.next_batch_id(spark, f"{out}/predictions") == 2

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,8 +197,13 @@ def search_and_score(spark: SparkSession, tables_dir: str, keyword: str = "heatw
     model = classifier.load_model(trained_model_path(spark, tables_dir))
     records = prediction_record(classify(model, posts, threshold))
     root = out_dir or run_dir(spark, "search")
-    store.write_batch(records, f"{root}/predictions", store.next_batch_id(spark, f"{root}/predictions"))
+    batch_id = store.next_batch_id(spark, f"{root}/predictions")
+    store.write_batch(records, f"{root}/predictions", batch_id)
     current = store.read_latest(spark, f"{root}/predictions")
     mine = current.join(records.select("_id"), "_id", "left_semi")
-    write_csv(mine, f"{root}/export", stamped=True)
+    try:
+        write_csv(mine, f"{root}/export", stamped=True)
+    except AnalysisException:
+        # Two runs within the same second: keep both exports apart.
+        write_csv(mine, f"{root}/export_{batch_id}", stamped=True)
     return mine
