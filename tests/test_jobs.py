@@ -141,3 +141,17 @@ def test_search_rerun_replaces_rows(spark, sf0001, tmp_path):
     assert len(latest) == len({r["_id"] for r in latest}) == second.count()
     assert {r["query"] for r in latest} == {"Heatwave"}
     assert store.next_batch_id(spark, f"{out}/predictions") == 2
+
+
+def test_majority_vote_counts_tree_votes(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.linalg import Vectors
+    rows = [(float(i % 3), Vectors.dense([i % 3 + (i % 7) / 10.0, (i * 5) % 11])) for i in range(300)]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    forest = RandomForestClassifier(numTrees=7, maxDepth=3, seed=1).fit(df)
+    voted = bayes_jobs.majority_vote(forest, df, "vote").collect()
+    trees = forest.trees
+    for row in voted[:40]:
+        preds = [t.predict(row["features"]) for t in trees]
+        counts = [preds.count(float(c)) for c in range(forest.numClasses)]
+        assert row["vote"] == float(counts.index(max(counts)))

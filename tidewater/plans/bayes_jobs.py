@@ -128,15 +128,39 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("total", F.col("train_rows") + F.col("test_rows"))
 
 
+def majority_vote(forest, df: DataFrame, out: str = "prediction") -> DataFrame:
+    """Adds the class most trees predict (ties to the smaller class index).
+
+    Each tree predicts in its own JVM projection (no probabilities kept); the
+    votes are counted per class with array functions, all map-side.
+    """
+    n_classes = forest.numClasses
+    voted = df
+    names = []
+    for i, tree in enumerate(forest.trees):
+        name = f"_vote{i}"
+        tree.setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("")
+        voted = tree.transform(voted)
+        names.append(name)
+    votes = F.array(*[F.col(n) for n in names])
+
+    def votes_for(c: int):
+        return F.size(F.filter(votes, lambda v: v == F.lit(float(c))))
+
+    counts = F.array(*[votes_for(c) for c in range(n_classes)])
+    winner = (F.array_position(counts, F.array_max(counts)) - 1).cast("double")
+    return voted.withColumn(out, winner).drop(*names)
+
+
 def random_forest_accuracy(posts_df: DataFrame, trees: int = 200, max_depth: int = 30,
                            seed: int = 0, test_fraction: float = 0.2,
                            model_path: str | None = None) -> DataFrame:
     """Random forest on TF-IDF features fitted on the training part of a
-    random split; held-out ``total, correct, accuracy``. Labels are indexed
-    as classes (most frequent first); a test label unseen in training counts
-    as wrong. The fitted pipeline (vocabulary, idf, forest) is saved at
-    ``model_path`` when given."""
-    from pyspark.ml import Pipeline
+    random split; held-out ``total, correct, accuracy`` by majority vote of
+    the trees. Labels are indexed as classes (most frequent first); a test
+    label unseen in training counts as wrong. The fitted pipeline
+    (vocabulary, idf, forest) is saved at ``model_path`` when given."""
+    from pyspark.ml import Pipeline, PipelineModel
     split = sampling.split_random(posts_df, test_fraction, seed)
     tokens = feat.tfidf_terms(feat.with_tokens(split))
     classes = [c for c, _ in class_order(tokens.where(~F.col("is_test")), "polarity")]
@@ -150,7 +174,9 @@ def random_forest_accuracy(posts_df: DataFrame, trees: int = 200, max_depth: int
     model = Pipeline(stages=[*feat.tfidf_vectorizer(idf).stages, forest]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    return metrics.accuracy(model.transform(test), "label", "prediction")
+    features = PipelineModel(stages=model.stages[:-1]).transform(test).select("label", "features")
+    predicted = majority_vote(model.stages[-1], features)
+    return metrics.accuracy(predicted, "label", "prediction")
 
 
 def random_forest_sentiment(spark: SparkSession, tables_dir: str, trees: int = 200,
