@@ -11,6 +11,7 @@ from tidewater.session import run_dir
 from tidewater.sources.posts import (ARCHIVE_ENCODING, malformed_count, read_posts_csv,
                                      write_posts_csv)
 from tidewater.sources.tables import read_table
+from tidewater.sources.zipped import read_zipped_csv
 
 POST_COLUMNS = ["tweet_id", "polarity", "created_at", "query", "screen_name", "tweet"]
 
@@ -53,3 +54,15 @@ def posts_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.createDataFrame([(dropped, ARCHIVE_ENCODING)], "malformed long, encoding string") \
         .write.json(f"{root}/malformed")
     return read_posts_csv(spark, f"{root}/csv")
+
+
+def zipped_posts_scan(spark: SparkSession, archive_glob: str,
+                      member_pattern: str = "*.csv") -> DataFrame:
+    """Posts from CSV members of zip archives (one archive per task); the
+    archives that cannot be opened and the dropped records are written to a
+    report folder next to the run."""
+    scan = read_zipped_csv(spark, archive_glob, member_pattern)
+    root = run_dir(spark, "zipped-scan")
+    scan.bad_archives.write.json(f"{root}/unreadable_archives")
+    scan.malformed.groupBy("archive", "member").count().write.json(f"{root}/malformed")
+    return scan.records
