@@ -118,6 +118,7 @@ def strip_tags(c: Column | str) -> Column:
 
 
 def decode_entities(c: Column | str) -> Column:
+    """Decodes the named HTML entities, '&amp;' last."""
     out = _col(c)
     for entity, text in HTML_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(text))
@@ -130,14 +131,17 @@ def html_to_text(c: Column | str) -> Column:
 
 
 def mask_urls(c: Column | str, token: str = URL_TOKEN) -> Column:
+    """Step 3: links become the URL placeholder."""
     return F.regexp_replace(_col(c), URL_PATTERN, token)
 
 
 def mask_mentions(c: Column | str, token: str = MENTION_TOKEN) -> Column:
+    """Step 4: mentions become the USERTAGGING placeholder."""
     return F.regexp_replace(_col(c), MENTION_PATTERN, token)
 
 
 def unwrap_hashtags(c: Column | str) -> Column:
+    """Step 5: '#' before a non-space character is dropped."""
     return F.regexp_replace(_col(c), HASHTAG_PATTERN, "$1")
 
 
@@ -150,6 +154,7 @@ FUSED_WORD_LIST = ["cannot", "gimme", "gonna", "gotta", "lemme", "wanna"]
 
 
 def pad_quotes(c: Column | str) -> Column:
+    """Puts spaces around curly quotes so they become tokens."""
     out = _col(c)
     for quote in CURLY_QUOTES:
         out = F.replace(out, F.lit(quote), F.lit(f" {quote} "))
@@ -157,6 +162,7 @@ def pad_quotes(c: Column | str) -> Column:
 
 
 def split_fused(c: Column | str) -> Column:
+    """Splits cannot, gimme, gonna, gotta, lemme and wanna after three letters."""
     return F.regexp_replace(_col(c), FUSED_WORDS, FUSED_WORDS_REPLACEMENT)
 
 
@@ -260,6 +266,7 @@ def split_fields(c: Column | str, sep: str, names: list[str], limit: int = -1) -
 
 
 def lower_text(c: Column | str) -> Column:
+    """Lower-cases."""
     return F.lower(_col(c))
 
 

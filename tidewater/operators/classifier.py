@@ -107,4 +107,5 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Loads a saved sentiment pipeline."""
     return PipelineModel.load(path)

@@ -146,6 +146,7 @@ def sparse_parts(vector_col: str) -> Column:
 
 def hashed_term_counts(df: DataFrame, tokens_col: str = "tokens",
                        keep: list[str] | None = None) -> DataFrame:
+    """``indices, counts`` of the hashed term counts of each row."""
     keep = keep or ["tweet_id"]
     hashed = hashed_features(df.select(*keep, tokens_col), tokens_col, "_tf")
     parts = sparse_parts("_tf")

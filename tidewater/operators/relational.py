@@ -31,6 +31,7 @@ def project(df: DataFrame, include: list[str] | dict[str, Column | str],
 
 
 def exclude(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drops the named columns."""
     return df.drop(*columns)
 
 
@@ -59,6 +60,7 @@ def regex_match(col: str, pattern: str) -> Column:
 
 
 def where_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Rows whose column contains a match of ``pattern``."""
     return df.where(regex_match(col, pattern))
 
 

@@ -24,14 +24,17 @@ from tidewater.sources.weather import parse_weather_lines
 
 
 def ratings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings (user_id, movie_id, rating) of the rating lines."""
     return parse_rating_lines(read_table(spark, tables_dir, "rating_lines"))[0]
 
 
 def titles_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ASCII title per movie id (NULL for conflicting ids)."""
     return parse_movie_names(read_table(spark, tables_dir, "movie_lines"))[0]
 
 
 def readings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid weather readings of the weather lines."""
     return parse_weather_lines(read_table(spark, tables_dir, "weather_lines"))[0]
 
 
@@ -53,12 +56,14 @@ def parse_movie_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_weather_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings; invalid lines go to a quarantine folder with the reason."""
     readings, invalid = parse_weather_lines(read_table(spark, tables_dir, "weather_lines"))
     invalid.write.parquet(f"{run_dir(spark, 'weather-lines')}/invalid")
     return readings
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct white-space-separated word of the book with its count."""
     return word_count(read_table(spark, tables_dir, "book_lines"), "line")
 
 
@@ -78,10 +83,12 @@ def word_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per rating value over the valid rating lines."""
     return value_counts(ratings_of(spark, tables_dir), "rating")
 
 
 def min_temperature_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN reading per station in degrees Fahrenheit."""
     return min_temperature(readings_of(spark, tables_dir))
 
 
@@ -93,6 +100,7 @@ def min_temperature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def average_rating_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating and number of ratings per rated movie, with its title."""
     means = average_rating(ratings_of(spark, tables_dir))
     return with_titles(means, titles_of(spark, tables_dir)).select(
         "movie_id", "title", "avg_rating", "num_ratings")

@@ -40,6 +40,7 @@ def vocabulary_scores(spark: SparkSession, tables_dir: str, threshold: float = T
 
 
 def naive_bayes_vocabulary_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluation posts scored by the vocabulary naive Bayes model."""
     return vocabulary_scores(spark, tables_dir).select(*SCORE_COLUMNS)
 
 
@@ -89,21 +90,25 @@ def tfidf_naive_bayes_scores(spark: SparkSession, tables_dir: str,
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluation rows by true and predicted polarity, zero cells included."""
     scores = vocabulary_scores(spark, tables_dir)
     return metrics.confusion_matrix(scores, "label", "label_predicted")
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with macro and weighted means."""
     return metrics.classification_report(confusion_matrix(spark, tables_dir))
 
 
 def threshold_effect(spark: SparkSession, tables_dir: str,
                      threshold: float = THRESHOLD) -> DataFrame:
+    """Accuracy before and after the neutral fallback at ``threshold``."""
     scores = vocabulary_scores(spark, tables_dir, threshold)
     return metrics.threshold_effect(scores, "label", "predicted", "label_predicted")
 
 
 def describe_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of the winning probability."""
     from tidewater.operators.aggregates import describe
     return describe(vocabulary_scores(spark, tables_dir), "probability")
 

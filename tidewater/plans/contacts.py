@@ -133,6 +133,7 @@ def update_many_contacts(spark: SparkSession, tables_dir: str,
 
 def delete_one_contact(spark: SparkSession, tables_dir: str,
                        pattern: str = ADDRESS_PATTERN) -> DataFrame:
+    """Every contact except the lowest-id one whose address matches."""
     contacts = _contacts(spark, tables_dir)
     return keyed.delete_one(contacts, F.col("address").rlike(pattern))
 

@@ -18,6 +18,7 @@ def parse_post_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_wire_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relayed tab-separated lines split into id, date, query, user and text."""
     return parse_wire_lines(read_table(spark, tables_dir, "wire_lines"))
 
 
@@ -25,5 +26,6 @@ def filter_posts_job(spark: SparkSession, tables_dir: str, track: list[str] | No
                      lang: str | None = None,
                      box: tuple[float, float, float, float] | None = None,
                      limit: int | None = None) -> DataFrame:
+    """Feed posts passing the given keyword, language, box and limit conditions."""
     posts = parse_post_json(read_table(spark, tables_dir, "post_json")).posts
     return filter_posts(posts, track, lang, box, limit)

@@ -26,21 +26,25 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_about(spark: SparkSession, tables_dir: str, n: int = 20000, seed: int = 0) -> DataFrame:
+    """A Bernoulli sample of about ``n`` labelled posts (``n = 0``: all)."""
     return sampling.sample_about(_posts(spark, tables_dir), n, seed)
 
 
 def sample_exact(spark: SparkSession, tables_dir: str, n: int = 20000, seed: str = "0") -> DataFrame:
+    """Exactly ``min(n, rows)`` labelled posts ranked by ``md5(seed:tweet_id)``."""
     ranked = sampling.sample_exact(_posts(spark, tables_dir), n, "tweet_id", seed, ties())
     return ranked.select(F.col("rank").cast("int"), *POST_COLUMNS)
 
 
 def split_random(spark: SparkSession, tables_dir: str, test_fraction: float = 0.3,
                  seed: int = 0) -> DataFrame:
+    """Every labelled post with ``is_test`` drawn with probability ``test_fraction``."""
     return sampling.split_random(_posts(spark, tables_dir), test_fraction, seed)
 
 
 def split_exact(spark: SparkSession, tables_dir: str, test_fraction: float = 0.5,
                 seed: str = "0") -> DataFrame:
+    """A fixed-size test part of the md5 ranking; training is every other tweet id."""
     ranked = sampling.sample_exact(_posts(spark, tables_dir), None, "tweet_id", seed, ties())
     return sampling.split_exact(ranked, test_fraction, "tweet_id").select(*POST_COLUMNS, "is_test")
 

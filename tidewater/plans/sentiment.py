@@ -75,6 +75,7 @@ def trained_model_path(spark: SparkSession, tables_dir: str) -> str:
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str, sample_size: int = 20000,
                           test_fraction: float = 0.3) -> DataFrame:
+    """Trains and saves the classifier; returns the held-out accuracy row."""
     path = f"{run_dir(spark, 'sentiment-model')}/model"
     trained = train_sentiment(read_table(spark, tables_dir, "labelled_posts"), path,
                               sample_size, test_fraction)
@@ -94,6 +95,7 @@ def classify(model: PipelineModel, posts: DataFrame, threshold: float = THRESHOL
 
 def classify_posts(spark: SparkSession, tables_dir: str,
                    threshold: float = THRESHOLD) -> DataFrame:
+    """Scores the evaluation posts with the saved classifier."""
     model = classifier.load_model(trained_model_path(spark, tables_dir))
     return classify(model, read_table(spark, tables_dir, "eval_posts"), threshold)
 
@@ -145,6 +147,7 @@ def evaluate_saved(model: PipelineModel, posts: DataFrame, out_dir: str,
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str,
                          threshold: float = THRESHOLD) -> DataFrame:
+    """Test mode over the evaluation posts; returns the accuracy row."""
     model = classifier.load_model(trained_model_path(spark, tables_dir))
     return evaluate_saved(model, read_table(spark, tables_dir, "eval_posts"),
                           run_dir(spark, "evaluate"), threshold)

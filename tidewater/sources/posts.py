@@ -93,6 +93,7 @@ def parse_post_json(payloads: DataFrame, payload_col: str = "payload") -> Parsed
 
 
 def skipped_counts(skipped: DataFrame) -> DataFrame:
+    """Skipped payloads per kind."""
     return skipped.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -23,6 +23,7 @@ def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
 
 
 def next_batch_id(spark: SparkSession, root: str) -> int:
+    """The batch id after the newest stored batch (0 for a new store)."""
     try:
         top = spark.read.parquet(root).agg(F.max(BATCH_COL)).first()[0]
     except AnalysisException:
