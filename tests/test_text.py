@@ -101,4 +101,16 @@ def test_punctuation_list_is_ascii():
 def test_named_entities(spark):
     from tidewater.functions.text import html_to_text
     df = spark.createDataFrame([("a&nbsp;b &copy; &hellip;&amp;rsquo; &#39;",)], "t string")
-    assert df.select(html_to_text("t")).first()[0] == "a\u00a0b © …&rsquo; &#39;"
+    assert df.select(html_to_text("t")).first()[0] == "a\u00a0b © …&rsquo; '"
+
+
+def test_character_references_match_html_unescape(spark):
+    import html
+    codes = [0, 9, 13, 39, 60, 65, 127, 128, 129, 150, 159, 160, 233, 0x2019, 0xD800, 0xFDD0,
+             0xFFFE, 0x1F600, 0x10FFFF, 0x110000]
+    texts = [f"a&#{c};b" for c in codes] + [f"&#x{c:X}z" for c in codes]
+    texts += ["&amp;#39; &#38;lt; &#0039; tail&#65", "&amp;lt; &QUOT;x&QUOT;", "none", ""]
+    from tidewater.functions.text import decode_entities
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(decode_entities("t")).collect()]
+    assert got == [html.unescape(t) for t in texts]

@@ -26,6 +26,7 @@ Patterns have no word boundaries on purpose: 'bob@example.com' becomes
 
 from __future__ import annotations
 
+import re
 import string
 import unicodedata
 
@@ -51,9 +52,8 @@ ASCII_PUNCTUATION = string.punctuation
 URL_TOKEN = "URL"
 MENTION_TOKEN = "USERTAGGING"
 
-# HTML entities decoded in step 1, in this order; '&amp;' comes last so that
-# '&amp;lt;' decodes to the text '&lt;' and not to '<'. These are the named
-# entities common in posts; numeric references are left as they are.
+# Named HTML entities decoded in step 1 (the ones common in posts), together
+# with numeric character references.
 HTML_ENTITIES = [
     ("&quot;", '"'), ("&QUOT;", '"'), ("&apos;", "'"),
     ("&lt;", "<"), ("&LT;", "<"), ("&gt;", ">"), ("&GT;", ">"),
@@ -117,14 +117,95 @@ def strip_tags(c: Column | str) -> Column:
     return out
 
 
-def decode_entities(c: Column | str) -> Column:
-    """Decodes the named HTML entities, '&amp;' last."""
-    out = _col(c)
+def _cp1252_controls() -> list[str]:
+    """What the code points 0x80..0x9F stand for in character references:
+    the Windows-1252 character of that byte, or the code point itself where
+    Windows-1252 leaves the byte undefined."""
+    out = []
+    for byte in range(0x80, 0xA0):
+        try:
+            out.append(bytes([byte]).decode("cp1252"))
+        except UnicodeDecodeError:
+            out.append(chr(byte))
+    return out
+
+
+# A numeric character reference (decimal or hexadecimal, ';' optional) or one
+# of the named entities above.
+ENTITY_REFERENCE = ("&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|"
+                    + "|".join(re.escape(name[1:]) for name, _ in HTML_ENTITIES) + ")")
+
+
+def _utf8_char(code: Column) -> Column:
+    """The character with Unicode code point ``code`` (0 < code <= 0x10FFFF)."""
+    def byte(v: Column) -> Column:
+        return F.lpad(F.hex(v), 2, "0")
+
+    def tail(shift: int) -> Column:
+        return byte(F.shiftright(code, shift) % 64 + 0x80)
+
+    hexed = (F.when(code < 0x80, byte(code))
+             .when(code < 0x800, F.concat(byte(F.shiftright(code, 6) + 0xC0), tail(0)))
+             .when(code < 0x10000, F.concat(byte(F.shiftright(code, 12) + 0xE0), tail(6), tail(0)))
+             .otherwise(F.concat(byte(F.shiftright(code, 18) + 0xF0), tail(12), tail(6), tail(0))))
+    return F.decode(F.unhex(hexed), "UTF-8")
+
+
+def _numeric_reference(ref: Column) -> Column:
+    """The text a numeric reference stands for, following the HTML rules:
+    0 and surrogates or values past U+10FFFF give U+FFFD, 0x0D a carriage
+    return, 0x80..0x9F their Windows-1252 characters, non-characters and
+    most control characters nothing."""
+    digits = F.regexp_extract(ref, r"^&#[xX]?0*([0-9a-fA-F]+)", 1)
+    hexadecimal = ref.rlike(r"^&#[xX]")
+    too_long = F.length(digits) > F.when(hexadecimal, 6).otherwise(7)
+    code = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
+    controls = F.array(*[F.lit(ch) for ch in _cp1252_controls()])
+    removed = (code.between(0x1, 0x8) | (code == 0xB) | code.between(0xE, 0x1F)
+               | code.between(0x7F, 0x9F) | code.between(0xFDD0, 0xFDEF)
+               | ((code % 0x10000) >= 0xFFFE))
+    return (F.when(too_long | (code > 0x10FFFF) | code.between(0xD800, 0xDFFF) | (code == 0),
+                   F.lit("\ufffd"))
+            .when(code == 0x0D, F.lit("\r"))
+            .when(code.between(0x80, 0x9F), F.element_at(controls, (code - 0x7F).cast("int")))
+            .when(removed, F.lit(""))
+            .otherwise(_utf8_char(code)))
+
+
+def _decode_named(c: Column) -> Column:
+    """Named entities by plain replacement, '&amp;' last. Only '&amp;' yields
+    an '&', so nothing it produces is decoded again: the same result as one
+    left-to-right pass."""
+    out = c
     for entity, text in HTML_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(text))
     return out
 
 
+def decode_entities(c: Column | str) -> Column:
+    """Decodes character references as one left-to-right pass would.
+
+    Numeric references and the named entities above are replaced by the text
+    they stand for; what a reference produces is never decoded again, so
+    '&amp;lt;' gives '&lt;' (the same as decoding '&amp;' last). Text without
+    a numeric reference takes the plain-replacement path.
+    """
+    c = _col(c)
+    return F.when(c.contains("&#"), _decode_single_pass(c)).otherwise(_decode_named(c))
+
+
+def _decode_single_pass(c: Column) -> Column:
+    named = F.create_map(*[x for name, text in HTML_ENTITIES for x in (F.lit(name), F.lit(text))])
+    parts = F.split(c, ENTITY_REFERENCE, -1)
+    refs = F.regexp_extract_all(c, F.lit(ENTITY_REFERENCE), 0)
+    decoded = F.transform(refs, lambda r: F.when(r.startswith("&#"), _numeric_reference(r))
+                          .otherwise(F.element_at(named, r)))
+    joined = F.aggregate(F.sequence(F.lit(1), F.size(refs)), F.element_at(parts, 1),
+                         lambda acc, i: F.concat(acc, F.element_at(decoded, i),
+                                                 F.element_at(parts, i + 1)))
+    return F.when(F.size(refs) == 0, c).otherwise(joined)
+
+
 def html_to_text(c: Column | str) -> Column:
     """Step 1: remove scripts, styles, comments and tags; decode entities."""
     return decode_entities(strip_tags(c))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.text import contains_any_word, html_to_text
+from tidewater.functions.text import contains_any_word, decode_entities, strip_tags
 
 WIRE_FIELDS = ["tweet_id", "date", "query", "user", "tweet"]
 
@@ -138,9 +138,11 @@ def _flat(c: Column) -> Column:
 
 def to_wire_line(posts: DataFrame, query: str) -> DataFrame:
     """``received_at, line``: id, date, query, user and HTML-free text joined by tabs."""
+    untagged = posts.withColumn("_text", strip_tags(F.col("text")))
+    plain = untagged.withColumn("_text", decode_entities(F.col("_text")))
     fields = [F.col("tweet_id").cast("string"), F.col("created_at"), F.lit(query),
-              F.col("screen_name"), html_to_text(F.col("text"))]
-    return posts.select("received_at",
+              F.col("screen_name"), F.col("_text")]
+    return plain.select("received_at",
                         F.concat_ws("\t", *[_flat(F.coalesce(f, F.lit(""))) for f in fields])
                         .alias("line"))
 
