@@ -70,3 +70,21 @@ def test_global_rank_splits_a_large_tied_group(spark):
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 3001))
     sizes = [r["n"] for r in ranked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
     assert max(sizes) < 1000
+
+
+def test_empty_inputs(spark):
+    from tidewater.operators import features as feat
+    from tidewater.operators import metrics
+    empty = spark.createDataFrame([], "tweet_id long, polarity int, tweet string")
+    assert global_rank(empty, [F.col("tweet_id").asc()]).count() == 0
+    assert sampling.sample_exact(empty, 10, "tweet_id").count() == 0
+    tokens = feat.with_tokens(empty)
+    row = feat.vocabulary_array(feat.vocabulary_counts(tokens)).first()
+    assert (row["terms"], row["size"]) == ([], 0)
+    assert metrics.confusion_matrix(empty, "polarity", "polarity").count() == 0
+    stop_only = spark.createDataFrame([(1, 4, "the and of"), (2, 0, None)],
+                                      "tweet_id long, polarity int, tweet string")
+    terms = feat.tfidf_terms(feat.with_tokens(stop_only))
+    idf, _ = feat.tfidf_vocabulary(terms, "terms", 10)
+    weighted = feat.tfidf_weights(terms, idf).select("terms", "weights").collect()
+    assert idf == {} and all(r["terms"] == [] and r["weights"] == [] for r in weighted)
