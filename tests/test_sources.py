@@ -159,3 +159,17 @@ def test_filter_posts_limit_takes_newest_ids_once(spark):
     assert sorted((r["tweet_id"], r["received_at"].hour) for r in got) == [(20, 4), (30, 2)]
     again = filter_posts(posts, limit=3).collect()
     assert sorted((r["tweet_id"], r["received_at"].hour) for r in again) == [(10, 1), (20, 4), (30, 2)]
+
+
+def test_jobs_run_on_plain_text_files(spark, sf0001, tmp_path):
+    from tidewater.plans import batch_jobs
+    from tidewater.sources.tables import read_lines
+    book = spark.read.parquet(f"{sf0001}/book_lines.parquet").select("line")
+    book.write.text(str(tmp_path / "book"))
+    from_text = word_count(read_lines(spark, str(tmp_path / "book")), "value")
+    assert sorted(map(tuple, from_text.collect())) == sorted(
+        map(tuple, batch_jobs.word_count_job(spark, sf0001).collect()))
+    ratings = spark.read.parquet(f"{sf0001}/rating_lines.parquet").select("line")
+    ratings.write.text(str(tmp_path / "ratings"))
+    parsed, _ = parse_rating_lines(read_lines(spark, str(tmp_path / "ratings")), "value")
+    assert parsed.count() == batch_jobs.ratings_of(spark, sf0001).count()
