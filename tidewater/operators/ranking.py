@@ -2,9 +2,8 @@
 
 ``row_number()`` over a window with no partition moves every row into one
 task. ``global_rank`` numbers a whole table instead with a range-partitioned
-sort: one checkpoint of the sorted rows, one small job counting rows per
-partition (one number per partition comes back to the driver), then each row
-adds its partition's offset to its position inside the partition.
+sort: one checkpoint of the sorted rows, then each row adds its partition's
+offset, from a table of one row per partition, to its position inside it.
 """
 
 from __future__ import annotations
@@ -53,16 +52,14 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                    .sortWithinPartitions(*full_order)
                    .drop("_tie")
                    .checkpoint(eager=True))
-    counts = (sorted_rows.groupBy(F.spark_partition_id().alias("pid"))
-              .count().collect())
-    sizes = {row["pid"]: row["count"] for row in counts}
-    n_parts = sorted_rows.rdd.getNumPartitions()
-    offsets, running = [], 0
-    for pid in range(n_parts):
-        offsets.append(running)
-        running += sizes.get(pid, 0)
-    offset_of = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets or [0]]),
-                             F.spark_partition_id() + 1)
-    local_index = F.monotonically_increasing_id() - F.shiftleft(
-        F.spark_partition_id().cast("long"), 33)
-    return sorted_rows.withColumn(rank_col, (offset_of + local_index + 1).cast("long"))
+    placed = (sorted_rows.withColumn("_part", F.spark_partition_id())
+              .withColumn("_index", F.monotonically_increasing_id()
+                          .bitwiseAND(F.lit((1 << 33) - 1))))
+    # One row per partition, so the window and the broadcast stay small.
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))
+                           .alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, F.col("_offset") + F.col("_index") + 1)
+            .drop("_part", "_index", "_offset"))
