@@ -184,9 +184,10 @@ class Codec:
         total = np.concatenate([[0], np.cumsum(size)])
         ids = self.flat[np.arange(total[-1]) + np.repeat(at - total[:-1], size)]
         packed = [ids[a:b].tobytes() for a, b in zip(total[bounds[:-1]], total[bounds[1:]], strict=True)]
-        for i in np.flatnonzero(odd[bounds[1:]] > odd[bounds[:-1]]):
-            whole = data[texts.offsets[i]:texts.offsets[i + 1]].decode()
-            packed[i] = self.encode_each([whole])[0].tobytes()
+        whole = np.flatnonzero(odd[bounds[1:]] > odd[bounds[:-1]]).tolist()
+        again = self.encode_each([data[texts.offsets[i]:texts.offsets[i + 1]].decode() for i in whole])
+        for i, ids in zip(whole, again, strict=True):
+            packed[i] = ids.tobytes()
         return packed
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
