@@ -41,6 +41,8 @@ CERTAINTY = 2.5
 #: Chance of a passage in a clean text under which it is significant.
 SIGNIFICANCE = 0.01
 LOW, HIGH, BINS_PER_UNIT = -12.0, 60.0, 4
+#: Evidence of a text in which nothing speaks for toxicity, however short it is.
+NONE = -8.0
 
 
 def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +142,7 @@ def _score(scores: np.ndarray, rate: float):
                              for a, b, low, high in segments]
                     sure = [r for r in rated if -np.expm1(-np.exp(-r[2])) < SIGNIFICANCE]
                     evidence.append(sum(r[2] for r in sure)
-                                    or max((r[2] for r in rated), default=-float(chance)))
+                                    or max((r[2] for r in rated), default=NONE))
                     passages.append([dict(zip(("first", "last", "score"), r, strict=True)) for r in sure])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(evidence, pa.float64()), pa.array(passages, passage)],
@@ -178,8 +180,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     from all documents. ``passages`` lists the significant ones: their first and
     last token (runs of letters) and how far they exceed chance.
 
-    Null and empty texts have no passages and get the lowest evidence of their
-    length. Null labels are left out; of several labels of a key the highest
+    Texts without any token that speaks for toxicity, null and empty ones among
+    them, share one low evidence. Null labels are left out; of several labels of a key the highest
     counts. Repeated rows keep a row each.
     """
     order = F.xxhash64(key, F.lit("toxicity"))
