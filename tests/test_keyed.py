@@ -44,10 +44,26 @@ def test_update_one_and_many(spark):
     assert _ids(many.where("modified")) == [1, 4]
     again = keyed.update_many(many.drop("modified"), pred, {"phone": "x"})
     assert again.where("modified").count() == 0
-    counts = keyed.update_counts(again, pred).first()
+    counts = keyed.update_counts(many, again, pred).first()
     assert (counts["matched"], counts["modified"]) == (2, 0)
 
 
+def test_matches_are_counted_before_the_tested_column_changes(spark):
+    t = _table(spark)
+    pred = F.col("address").rlike("^S")
+    moved = keyed.update_many(t, pred, {"address": "Canyon 123"})
+    counts = keyed.update_counts(t, moved, pred).first()
+    assert (counts["matched"], counts["modified"]) == (2, 2)
+
+
+def test_writers_that_start_at_batch_zero_keep_each_others_rows(spark, tmp_path):
+    from tidewater.streaming import store
+    root = str(tmp_path / "store")
+    store.write_batch(spark.createDataFrame([(1, "a")], "_id long, v string"), root, 0, "first")
+    store.write_batch(spark.createDataFrame([(2, "b")], "_id long, v string"), root, 0, "second")
+    assert _ids(store.read_latest(spark, root)) == [1, 2]
+
+
 def test_upsert_latest_wins_and_is_idempotent(spark):
     table = spark.createDataFrame([(1, "a"), (2, "b")], "_id long, v string")
     batch = spark.createDataFrame([(2, 1, "c"), (2, 2, "d"), (3, 3, "e"), (3, 3, "e")],

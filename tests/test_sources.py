@@ -173,3 +173,12 @@ def test_jobs_run_on_plain_text_files(spark, sf0001, tmp_path):
     ratings.write.text(str(tmp_path / "ratings"))
     parsed, _ = parse_rating_lines(read_lines(spark, str(tmp_path / "ratings")), "value")
     assert parsed.count() == batch_jobs.ratings_of(spark, sf0001).count()
+
+
+def test_json_payloads_with_trailing_text_are_no_posts(spark):
+    # Made-up payloads for the test.
+    from tidewater.sources.posts import parse_post_json
+    whole = '{"id": 1, "text": "hello"}'
+    rows = [(None, whole), (None, whole + " garbage"), (None, whole + whole), (None, "")]
+    parsed = parse_post_json(spark.createDataFrame(rows, "received_at timestamp, payload string"))
+    assert parsed.posts.count() == 1 and parsed.skipped.count() == 3

@@ -84,3 +84,11 @@ def test_relay_stream_equals_batch(spark, sf0001, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "lines")).collect()))
     assert got == sorted(map(tuple, feeds.relay_lines(payloads).collect()))
     assert got
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    from tidewater.plans import streams
+    spark.read.parquet(f"{sf0001}/post_json.parquet").repartition(3).write.parquet(
+        str(tmp_path / "post_json.parquet"))
+    single, folder = (streams.relay_json_feed(spark, d).count() for d in (sf0001, str(tmp_path)))
+    assert single == folder > 0

@@ -164,10 +164,11 @@ def update_one(table: DataFrame, predicate: Column | None, values: dict[str, obj
     return _set_where(marked, target, values).drop("_target")
 
 
-def update_counts(updated: DataFrame, predicate: Column | None) -> DataFrame:
-    """``matched, modified`` over an updated table."""
-    return updated.agg(F.count_if(_match(predicate)).alias("matched"),
-                       F.count_if(F.col("modified")).alias("modified"))
+def update_counts(table: DataFrame, updated: DataFrame, predicate: Column | None) -> DataFrame:
+    """``matched, modified``: rows of ``table`` that the predicate matched before the
+    update, which may change the tested column, and rows it changed."""
+    matched = table.agg(F.count_if(_match(predicate)).alias("matched"))
+    return matched.join(updated.agg(F.count_if(F.col("modified")).alias("modified")))
 
 
 def delete_many(table: DataFrame, predicate: Column | None) -> DataFrame:

@@ -127,7 +127,7 @@ def update_many_contacts(spark: SparkSession, tables_dir: str,
     root = run_dir(spark, "update-many")
     keyed.write_version(updated, f"{root}/contacts")
     stored = keyed.read_current(spark, f"{root}/contacts")
-    keyed.update_counts(stored, predicate).write.json(f"{root}/counts")
+    keyed.update_counts(contacts, stored, predicate).write.json(f"{root}/counts")
     return stored
 
 

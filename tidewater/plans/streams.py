@@ -18,8 +18,10 @@ from tidewater.streaming import feeds
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return feeds.read_stream(spark, tables_dir, schema, pathGlobFilter=f"{name}.parquet")
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    # A pattern makes the source list a folder of part files and a single file alike.
+    return feeds.read_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def score_wire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,9 @@ def parse_post_json(payloads: DataFrame, payload_col: str = "payload") -> Parsed
     ``text`` prefers ``full_text``; missing ``created_at`` or screen name
     gives ''; hashtags default to []; lon/lat come from the point, if any.
     """
-    parsed = payloads.withColumn("_j", F.from_json(F.col(payload_col), POST_JSON_SCHEMA))
+    # As the only item of an array, a payload with anything behind its object doesn't parse.
+    items = F.from_json(F.concat(F.lit("["), payload_col, F.lit("]")), T.ArrayType(POST_JSON_SCHEMA))
+    parsed = payloads.withColumn("_j", F.when(F.size(items) == 1, F.get(items, 0)))
     text = F.coalesce(F.col("_j.full_text"), F.col("_j.text"))
     valid = F.col("_j").isNotNull() & F.col("_j.id").isNotNull() & text.isNotNull()
     point = F.col("_j.coordinates.coordinates")

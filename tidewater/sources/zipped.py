@@ -14,6 +14,7 @@ import fnmatch
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,8 +40,13 @@ def _records(archive: str, content: bytes, member_pattern: str, encoding: str) -
     except (zipfile.BadZipFile, OSError, ValueError):
         yield {"archive": archive, "member": None, "ok": False, "n_fields": None}
         return
+    csv.field_size_limit(sys.maxsize)
     for name in names:
-        text = zf.read(name).decode(encoding)
+        try:
+            text = zf.read(name).decode(encoding)
+        except (zipfile.BadZipFile, zlib.error, OSError, ValueError, NotImplementedError, RuntimeError):
+            yield {"archive": archive, "member": name, "ok": False, "n_fields": None}
+            continue
         for fields in csv.reader(io.StringIO(text, newline=""), doublequote=True,
                                  quoting=csv.QUOTE_NOTNULL):
             row = {"archive": archive, "member": name, "ok": True, "n_fields": len(fields)}

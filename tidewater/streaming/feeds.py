@@ -11,6 +11,8 @@ Spark's file sink, whose commit log gives exactly-once output across restarts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,15 +72,15 @@ def score_wire_lines(lines: DataFrame, model: PipelineModel,
         "received_at", (~has_id).alias("quarantined"))
 
 
-def _store_writer(store_root: str, quarantine_root: str):
+def _store_writer(store_root: str, quarantine_root: str, writer: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         batch.persist()
         store.write_batch(batch.where(~F.col("quarantined")).drop("quarantined"),
-                          store_root, batch_id)
+                          store_root, batch_id, writer)
         store.write_batch(batch.where(F.col("quarantined")).drop("quarantined"),
-                          quarantine_root, batch_id)
+                          quarantine_root, batch_id, writer)
         batch.unpersist()
     return write
 
@@ -87,9 +89,11 @@ def start_scoring(scored: DataFrame, out_root: str, checkpoint: str,
                   processing_time: str | None = "60 seconds",
                   available_now: bool = False) -> StreamingQuery:
     """Starts the micro-batch writer into ``out_root/store`` (lines without
-    an id go to ``out_root/quarantine``)."""
+    an id go to ``out_root/quarantine``). Its batches are stored under a name
+    made from ``checkpoint``: a restart replaces its own, a new checkpoint none."""
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     writer = (scored.writeStream.foreachBatch(
-        _store_writer(f"{out_root}/store", f"{out_root}/quarantine"))
+        _store_writer(f"{out_root}/store", f"{out_root}/quarantine", name))
         .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -1,8 +1,9 @@
 """The prediction store: a keyed table of scored posts.
 
-Writers append one folder per batch (``batch_id=N``), overwriting only their
-own folder, so a replayed micro-batch rewrites the same rows and never
-duplicates them. Readers resolve the newest row per ``_id``; the resolution
+Writers append one folder per batch (``writer=W/batch_id=N``), overwriting
+only their own folder, so a replayed micro-batch rewrites the same rows and
+never duplicates them, and two writers that both start at batch 0 never
+touch each other's rows. Readers resolve the newest row per ``_id``; the resolution
 is a ``max_by`` aggregate, combined map-side, so a post relayed thousands of
 times costs one partial row per task.
 """
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 KEY = "_id"
 BATCH_COL = "batch_id"
+WRITER_COL = "writer"
 
 
-def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Writes (or rewrites) the rows of one batch."""
-    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+def write_batch(rows: DataFrame, root: str, batch_id: int, writer: str = "batch") -> None:
+    """Writes (or rewrites) the rows of one batch of one writer."""
+    rows.write.mode("overwrite").parquet(
+        f"{root.rstrip('/')}/{WRITER_COL}={writer}/{BATCH_COL}={int(batch_id)}")
 
 
 def next_batch_id(spark: SparkSession, root: str) -> int:
@@ -38,7 +41,7 @@ def read_latest(spark: SparkSession, root: str, order: list[str] | None = None,
     business columns are dropped from the result."""
     stored = spark.read.option("mergeSchema", True).parquet(root)
     order = order or [BATCH_COL]
-    value_cols = [c for c in stored.columns if c not in (key, BATCH_COL)]
+    value_cols = [c for c in stored.columns if c not in (key, BATCH_COL, WRITER_COL)]
     latest = stored.groupBy(key).agg(F.max_by(
         F.struct(*[F.col(c) for c in value_cols]),
         F.struct(*[F.col(c) for c in order])).alias("_row"))
