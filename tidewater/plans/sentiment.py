@@ -201,8 +201,7 @@ def search_and_score(spark: SparkSession, tables_dir: str, keyword: str = "heatw
     records = prediction_record(classify(model, posts, threshold))
     root = out_dir or run_dir(spark, "search")
     batch_id = store.next_batch_id(spark, f"{root}/predictions")
-    store.write_batch(records, f"{root}/predictions", batch_id)
-    written = spark.read.parquet(f"{root}/predictions/{store.BATCH_COL}={batch_id}")
+    written = spark.read.parquet(store.write_batch(records, f"{root}/predictions", batch_id))
     current = store.read_latest(spark, f"{root}/predictions")
     mine = current.join(written.select("_id"), "_id", "left_semi")
     try:

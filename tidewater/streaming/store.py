@@ -19,10 +19,11 @@ BATCH_COL = "batch_id"
 WRITER_COL = "writer"
 
 
-def write_batch(rows: DataFrame, root: str, batch_id: int, writer: str = "batch") -> None:
-    """Writes (or rewrites) the rows of one batch of one writer."""
-    rows.write.mode("overwrite").parquet(
-        f"{root.rstrip('/')}/{WRITER_COL}={writer}/{BATCH_COL}={int(batch_id)}")
+def write_batch(rows: DataFrame, root: str, batch_id: int, writer: str = "batch") -> str:
+    """Writes (or rewrites) the rows of one batch of one writer; returns its folder."""
+    path = f"{root.rstrip('/')}/{WRITER_COL}={writer}/{BATCH_COL}={int(batch_id)}"
+    rows.write.mode("overwrite").parquet(path)
+    return path
 
 
 def next_batch_id(spark: SparkSession, root: str) -> int:
