@@ -60,7 +60,7 @@ class Words:
         """Ids of the texts, an end id behind each, and where each text begins."""
         words = find_words(texts)
         hashes = span_hashes(texts.data, words.starts, words.ends)
-        new, where = np.unique(hashes, return_index=True)
+        new, where, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self._forget()
         place = np.searchsorted(self.known, new)
@@ -75,7 +75,7 @@ class Words:
         self.size = np.insert(self.size, place, sizes)
         self.flat = np.concatenate([self.flat, np.array([i for ids in found for i in ids], np.int64)])
 
-        slots = np.searchsorted(self.known, hashes)
+        slots = np.searchsorted(self.known, new)[which]
         size, at = self.size[slots], self.at[slots]
         total = np.concatenate([[0], np.cumsum(size)])
         ids = self.flat[np.arange(total[-1]) + np.repeat(at - total[:-1], size)]
@@ -115,10 +115,14 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Gr
         if not chosen:
             break
         chosen = np.sort(np.array(chosen))
-        slot = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
-        at = np.flatnonzero(chosen[slot] == codes)
+        begin, end = np.zeros((2, first_symbol + len(rules)), bool)
+        begin[list(begins)] = end[list(ends)] = True
+        at = np.flatnonzero(begin[ids[:-1]] & end[ids[1:]])
+        slot = np.minimum(np.searchsorted(chosen, codes[at]), len(chosen) - 1)
+        found = chosen[slot] == codes[at]
+        at, slot = at[found], slot[found]
         ids = ids.copy()
-        ids[at] = first_symbol + len(rules) + slot[at]
+        ids[at] = first_symbol + len(rules) + slot
         ids = np.delete(ids, at + 1)
         bounds = bounds - np.searchsorted(at, bounds)
         both = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
@@ -163,7 +167,7 @@ def _blocks(model: str):
                 [pa.array([v], kinds.get(k, pa.binary())) for k, v in values.items()], list(values))
 
         for batch in batches:
-            for texts in text_groups(batch.column(1)):
+            for texts in text_groups(batch.column(1), 4 << 20):
                 found, starts = words.encode(texts)
                 keys.append(batch.column(0).slice(texts.first, len(starts) - 1))
                 ids.append(found)
