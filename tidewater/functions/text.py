@@ -360,7 +360,7 @@ SPECIAL_LETTERS = [
 ]
 # Typographic marks folded to their ASCII look-alikes.
 SINGLE_QUOTES = "‘’‚‛′"
-DOUBLE_QUOTES = "“”„‟″«»"
+DOUBLE_QUOTES = "“”„‟″"
 DASHES = "‐‑‒–—―−"
 
 

@@ -49,10 +49,19 @@ def exploded_terms(df: DataFrame, tokens_col: str, keep: list[str]) -> DataFrame
 
 
 def vocabulary_counts(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """``term, frequency, doc_freq`` over all rows, repeats counted."""
-    return (exploded_terms(df, tokens_col, [])
-            .groupBy("term")
-            .agg(F.sum("n").alias("frequency"), F.count(F.lit(1)).alias("doc_freq")))
+    """``term, frequency, doc_freq`` over all rows, repeats counted.
+
+    Every token gives one entry, and every distinct token of a row one more, so
+    the work is linear in the length of a post.
+    """
+    def entries(tokens: Column, distinct: bool) -> Column:
+        return F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(distinct).alias("distinct")))
+
+    tokens = F.col(tokens_col)
+    both = F.concat(entries(tokens, False), entries(F.array_distinct(tokens), True))
+    return (df.select(F.inline(both)).groupBy("term")
+            .agg(F.count_if(~F.col("distinct")).alias("frequency"),
+                 F.count_if("distinct").alias("doc_freq")))
 
 
 def top_terms(vocab: DataFrame, k: int) -> DataFrame:
@@ -136,12 +145,8 @@ def hashed_features(df: DataFrame, tokens_col: str = "tokens", out: str = "featu
 
 
 def sparse_parts(vector_col: str) -> Column:
-    """A sparse ML vector as ``struct<indices array<int>, values array<double>>``.
-
-    Goes through the vector's JSON form, which stays in the JVM.
-    """
-    schema = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-    return F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), schema)["v"]
+    """A sparse ML vector as a struct with ``indices`` and ``values``."""
+    return F.unwrap_udt(vector_col)
 
 
 def hashed_term_counts(df: DataFrame, tokens_col: str = "tokens",

@@ -20,8 +20,8 @@ WIRE_FIELDS = ["tweet_id", "date", "query", "user", "tweet"]
 POST_JSON_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("created_at", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("full_text", T.StringType()),
+    T.StructField("text", T.VariantType()),
+    T.StructField("full_text", T.VariantType()),
     T.StructField("lang", T.StringType()),
     T.StructField("entities", T.StructType([
         T.StructField("hashtags", T.ArrayType(T.StructType([
@@ -72,7 +72,8 @@ def parse_post_json(payloads: DataFrame, payload_col: str = "payload") -> Parsed
     # As the only item of an array, a payload with anything behind its object doesn't parse.
     items = F.from_json(F.concat(F.lit("["), payload_col, F.lit("]")), T.ArrayType(POST_JSON_SCHEMA))
     parsed = payloads.withColumn("_j", F.when(F.size(items) == 1, F.get(items, 0)))
-    text = F.coalesce(F.col("_j.full_text"), F.col("_j.text"))
+    text = F.coalesce(*[F.when(F.schema_of_variant(name) == "STRING", F.col(name).cast("string"))
+                        for name in ("_j.full_text", "_j.text")])
     valid = F.col("_j").isNotNull() & F.col("_j.id").isNotNull() & text.isNotNull()
     point = F.col("_j.coordinates.coordinates")
     posts = parsed.where(valid).select(
