@@ -92,6 +92,22 @@ def test_lines_of_many_documents_are_removed(spark):
     assert not any("cookies" in r.text for r in quality.drop_rejected(table).collect())
 
 
+def test_near_copies_are_not_each_others_boilerplate(spark):
+    rng = random.Random(4)
+    def lines(n):
+        return [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(n)]
+    base, rows = lines(8), []
+    for i in range(300):
+        words = "\n".join(base).split(" ")
+        words[rng.randrange(len(words))] = f"edit{i}"
+        rows.append((i, " ".join(words), "a"))
+    rows += [(i, "\n".join([*lines(4), "Accept all cookies"]), "a") for i in range(300, 360)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    verdicts = {r.doc_id: r for r in quality.quality_rules(table).collect()}
+    assert all(verdicts[i].kept and not verdicts[i].n_line_words for i in range(300))
+    assert all(verdicts[i].kept and verdicts[i].n_line_words == 3 for i in range(300, 360))
+
+
 def test_bpe_gives_the_librarys_ids_and_the_text_back():
     import tiktoken
     codec = bpe.Codec(bpe.read_ranks())

@@ -6,8 +6,13 @@ is taken out of every document of that host. A document that loses most of its
 words this way is depleted and rejected, as are documents that are too short
 or repeat themselves.
 
-Texts are read once and stay where they are: only line hashes, 16 bytes a
-line, are shuffled. Counts are combined inside each task first, so a host or a
+Near copies count as one document between them, or each line of a text with
+many copies would pass for boilerplate and all its copies would be rejected.
+How many copies a text has shows in a sample of its word windows: most of them
+stand in each copy, whatever words were changed.
+
+Texts are read once and stay where they are: only hashes of lines and of the
+sampled windows are shuffled. Counts are combined inside each task first, so a host or a
 line with a third of all rows is no single task's work.
 """
 
@@ -28,6 +33,8 @@ from tidewater.sources.tables import table_path
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 REPEAT_WINDOW = 5
+#: Word windows of a text that are looked for in other texts.
+SAMPLED = 32
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -42,6 +49,24 @@ def _repeated(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return again | before, before
 
 
+def _sampled(owner: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The SAMPLED smallest distinct hashes of each text, and where each text's begin.
+
+    Near copies choose nearly the same ones.
+    """
+    # Long texts are thinned out first, to about four times as many as are needed.
+    share = np.minimum(1.0, 4 * SAMPLED / np.maximum(np.bincount(owner, minlength=count), 1))
+    low = np.flatnonzero((hashes >> np.uint64(11)) * 2.0**-53 <= share[owner])
+    owner, hashes = owner[low], hashes[low]
+    order = np.lexsort((hashes, owner))
+    owner, hashes = owner[order], hashes[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    owner, hashes = owner[new], hashes[new]
+    chosen = np.arange(len(owner)) - np.searchsorted(owner, owner) < SAMPLED
+    return hashes[chosen].view(np.int64), np.searchsorted(owner[chosen], np.arange(count + 1))
+
+
 def _line_table(texts, words) -> tuple[np.ndarray, ...]:
     """Lines that hold a word: start, end, first word, word after the last."""
     breaks = np.flatnonzero(texts.data == 10)
@@ -58,8 +83,11 @@ def _normalised(texts, words, first: np.ndarray, last: np.ndarray) -> np.ndarray
     return mixed(range_sums(folded, first, last)).view(np.int64)
 
 
-def _measure_group(texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """METRICS per text, then owner, hash and word count of each line."""
+def _measure_group(texts) -> tuple[list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
+    """METRICS per text, then hashes of lines, their word counts and sampled windows.
+
+    Each of the last three comes with the places where the texts' values begin.
+    """
     count = len(texts.offsets) - 1
     words = find_words(texts)
     owner = np.repeat(np.arange(count), np.diff(words.bounds))
@@ -84,22 +112,42 @@ def _measure_group(texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.
         np.bincount(owner[first], duplicate, count),
         per_text(words, repeated),
     ]
-    return metrics, owner[first], _normalised(texts, words, first, last), last - first
+    bounds = np.searchsorted(owner[first], np.arange(count + 1))
+    return metrics, [(_normalised(texts, words, first, last), bounds), (last - first, bounds),
+                     _sampled(owner[at], grams[at], count)]
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the last column, the text, by its metrics and its lines."""
+    """Replaces the last column, the text, by its metrics, lines and sampled windows."""
     for batch in batches:
         for texts in text_groups(batch.column(batch.num_columns - 1)):
-            metrics, owner, lines, sizes = _measure_group(texts)
+            metrics, lists = _measure_group(texts)
             count = len(texts.offsets) - 1
-            bounds = np.searchsorted(owner, np.arange(count + 1)).astype(np.int32)
             columns = [c.slice(texts.first, count) for c in batch.columns[:-1]]
             columns += [pa.array(m.astype(np.int64)) for m in metrics]
-            columns += [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int64)))
-                        for x in (lines, sizes)]
+            columns += [pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(x.astype(np.int64)))
+                        for x, bounds in lists]
             yield pa.RecordBatch.from_arrays(
-                columns, [*batch.schema.names[:-1], *METRICS, "_lines", "_sizes"])
+                columns, [*batch.schema.names[:-1], *METRICS, "_lines", "_sizes", "_windows"])
+
+
+def _with_weights(texts: DataFrame, min_own_share: float) -> DataFrame:
+    """Adds ``_weight``: one over the number of near copies that a text has, itself included.
+
+    That is the largest number of its host's texts that hold, window by window,
+    more than 1 - ``min_own_share`` of its sampled windows. The weights of a
+    group of near copies come to about one.
+    """
+    held = texts.select("_id", "_host", F.size("_windows").alias("_all"),
+                        F.explode("_windows").alias("_window"))
+    shared = stored(held.groupBy("_host", "_window").agg(F.count("*").alias("_with"))
+                    .where("_with > 1"), "quality-windows")
+    rank = F.floor((1 - min_own_share) * F.col("_all")).cast("int")
+    copies = (held.join(shared, ["_host", "_window"]).groupBy("_id", "_all")
+              .agg(F.sort_array(F.collect_list("_with"), asc=False).alias("_with"))
+              .select("_id", F.get("_with", rank).alias("_near")))
+    return (texts.join(copies, "_id", "left")
+            .select("_host", "_lines", (1 / F.coalesce("_near", F.lit(1))).alias("_weight")))
 
 
 def quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
@@ -114,8 +162,9 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
     (their hashes), ``base_failed``, ``kept`` and ``row`` (the row's key).
 
     A line is frequent if it stands in at least ``min_line_docs`` distinct texts
-    of its host and in more than ``max_line_share`` of them; exact copies count
-    once. A document is kept if it passes the base rules (``min_words`` words,
+    of its host and in more than ``max_line_share`` of them; copies count once
+    between them, exact ones and those with less than ``min_left_share`` of
+    their own. A document is kept if it passes the base rules (``min_words`` words,
     at most ``max_repeat_percent`` of them in repeated windows) and its other
     lines hold ``min_words`` words and ``min_left_share`` of all its words.
 
@@ -129,14 +178,18 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
     kept_columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in picked.schema[:-1])
     measured = stored(
         picked.mapInArrow(_measure, f"{kept_columns}, {', '.join(f'{m} long' for m in METRICS)}, "
-                                    "_lines array<long>, _sizes array<long>")
+                                    "_lines array<long>, _sizes array<long>, _windows array<long>")
         .withColumn("_id", F.monotonically_increasing_id()), "quality-lines")
 
     copies = measured.groupBy("_host", "_copy").agg(F.min("_id").alias("_id"))
-    texts = copies.groupBy("_host").agg(F.count("*").alias("_texts"))
-    found = (measured.join(copies.select("_id"), "_id", "left_semi")
-             .select("_host", F.explode(F.array_distinct("_lines")).alias("_line"))
-             .groupBy("_host", "_line").agg(F.count("*").alias("_found"))
+    distinct = stored(measured.join(copies.select("_id"), "_id", "left_semi")
+                      .select("_id", "_host", F.array_distinct("_lines").alias("_lines"), "_windows"),
+                      "quality-texts")
+    weighed = stored(_with_weights(distinct, min_left_share), "quality-weights")
+    texts = weighed.groupBy("_host").agg(F.sum("_weight").alias("_texts"))
+    # Rounded, so that the order of the sum doesn't matter.
+    found = (weighed.select("_host", "_weight", F.explode("_lines").alias("_line"))
+             .groupBy("_host", "_line").agg(F.round(F.sum("_weight"), 3).alias("_found"))
              .where(F.col("_found") >= min_line_docs))
     frequent = stored(found.join(texts, "_host")
                       .where(F.col("_found") > max_line_share * F.col("_texts"))
