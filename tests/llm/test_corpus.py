@@ -92,6 +92,14 @@ def test_lines_of_many_documents_are_removed(spark):
     assert not any("cookies" in r.text for r in quality.drop_rejected(table).collect())
 
 
+def test_small_sources_have_frequent_lines_too(spark):
+    rows = [(i, " ".join(f"u{i}x{j}" for j in range(30)) + "\nAll rights reserved" * (i < 4) + "\nRead on" * (i > 9), "a")
+            for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.n_line_words for r in quality.quality_rules(table).collect()} == {
+        i: 3 * (i < 4) for i in range(12)}
+
+
 def test_near_copies_are_not_each_others_boilerplate(spark):
     rng = random.Random(4)
     def lines(n):

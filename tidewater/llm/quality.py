@@ -152,7 +152,7 @@ def _with_weights(texts: DataFrame, min_own_share: float) -> DataFrame:
 
 def quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
                   key: str = "doc_id", *, min_words: int = 10, max_repeat_percent: int = 20,
-                  max_line_share: float = 0.02, min_line_docs: int = 20,
+                  max_line_share: float = 0.02, min_line_docs: int = 3,
                   min_left_share: float = 0.3) -> DataFrame:
     """Verdict on every row of ``docs``.
 
