@@ -179,6 +179,16 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [html_text.main_text(t) for t in ("", "<", "<script>x")] == ["", "", ""]
 
 
+@pytest.mark.parametrize("wrapper", [
+    "body style='overflow:hidden'", "div aria-hidden=false", "div class='has-sidebar overflow-hidden'",
+    "div class=widget><article class='post tag-search'"])
+def test_wrappers_dont_hide_the_article(wrapper):
+    text = "The storm reached the coast at noon and went on to the north."
+    assert html_text.main_text(f"<{wrapper}><p>{text}</p>") == text
+    for hidden in ("hidden", "aria-hidden='true'", "style='color:red; display: none'", "class=site-footer"):
+        assert html_text.main_text(f"<{wrapper}><div {hidden}><p>{text}</p></div>") == ""
+
+
 def test_graph_finds_nearly_all_links():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(150, 16))

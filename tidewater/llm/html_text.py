@@ -41,11 +41,14 @@ BOILERPLATE_NAME = re.compile(
     r"|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|comments?|disqus|replies|respond"
     r"|related|recommended|share|sharing|social|breadcrumbs?|pagination|pager|newsletter|subscribe"
     r"|signup|login|search|popup|modal|overlay|widget|toolbar|copyright|legal|tags|byline|meta"
-    r"|complementary|contentinfo|hidden)(?=$|[\s_-])", re.I)
+    r"|complementary|contentinfo)(?=$|[\s_-])|(?:^|\s)hidden(?=$|\s)", re.I)
+COMMENT_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies)(?=$|[\s_-])", re.I)
+#: Names such as has-sidebar, which tell of a page's layout and not what the element is.
+LAYOUT_NAME = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|with|without|no|layout|template)(?:[_-]\S*)?(?!\S)", re.I)
 ARTICLE_NAME = re.compile(
     r"(?:^|[\s_-])(?:article|main|story|post|entry|body|content|text)(?=$|[\s_-])", re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 
 class Element(NamedTuple):
@@ -54,6 +57,8 @@ class Element(NamedTuple):
     #: Something around the block speaks for boilerplate, or for the article.
     boilerplate: bool
     article: bool
+    #: Names around the block speak for boilerplate; an article inside ends this.
+    named: bool
 
 
 class Block(NamedTuple):
@@ -65,19 +70,25 @@ class Block(NamedTuple):
 
 def _opened(tag: str, attributes: str, number: int, parent: Element) -> Element:
     """An element with what its own names add to its parent's."""
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
+    given = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes or "")}
+    names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
     article = tag in ARTICLE_TAGS or bool(names and ARTICLE_NAME.search(names))
     # A header inside an article holds the article's own title.
     boilerplate = (tag in BOILERPLATE_TAGS or tag == "header" and not parent.article
-                   or bool(names and tag not in ("html", "body", *ARTICLE_TAGS)
-                           and BOILERPLATE_NAME.search(names))
-                   or bool(attributes and HIDDEN.search(attributes)))
-    return Element(tag, number, parent.boilerplate or boilerplate, parent.article or article)
+                   or "hidden" in given or given.get("aria-hidden", "").lower() == "true"
+                   or bool(NOT_DISPLAYED.search(given.get("style", ""))))
+    if tag in ARTICLE_TAGS:
+        # Comments are often article elements too.
+        named = parent.named and bool(COMMENT_NAME.search(names))
+    else:
+        named = parent.named or bool(names and tag not in ("html", "body")
+                                     and BOILERPLATE_NAME.search(LAYOUT_NAME.sub("", names)))
+    return Element(tag, number, parent.boilerplate or boilerplate, parent.article or article, named)
 
 
 def split_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, white space inside each made single spaces."""
-    root = Element("", 0, False, False)
+    root = Element("", 0, False, False, False)
     stack, blocks, parts = [root], [], []
     linked = at = number = links = 0
 
@@ -135,7 +146,7 @@ def leaning(block: Block) -> float:
     value += 1 if block.text[-1] in ".!?…»”\"" else 0
     value -= 4 * min(1.0, block.linked / len(block.text))
     value += 6 if block.parent.article else 0
-    value -= 20 if block.parent.boilerplate else 0
+    value -= 20 if block.parent.boilerplate or block.parent.named else 0
     return value
 
 
