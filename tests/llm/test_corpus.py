@@ -189,6 +189,11 @@ def test_wrappers_dont_hide_the_article(wrapper):
         assert html_text.main_text(f"<{wrapper}><div {hidden}><p>{text}</p></div>") == ""
 
 
+def test_short_paragraphs_stay_between_their_siblings():
+    long = "The storm reached the coast at noon and went on to the north, where it lost its force by night."
+    assert html_text.main_text(f"<div><p>{long}</p><p>Why</p><p>{long}</p></div>") == f"{long}\n\nWhy\n\n{long}"
+
+
 def test_graph_finds_nearly_all_links():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(150, 16))

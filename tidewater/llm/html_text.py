@@ -3,7 +3,7 @@
 A page's text falls into blocks at its block-level tags. What a block says and
 where it stands gives the cost of calling it content and the cost of calling it
 boilerplate; these are its capacities from the source and to the sink of a flow
-network. Neighbouring blocks, and blocks of one parent element, are joined by
+network. Neighbouring blocks, and blocks whose elements are siblings, are joined by
 edges that cost something to cut. The minimum cut, found by maximum flow,
 labels all blocks at the least total cost.
 """
@@ -66,6 +66,8 @@ class Block(NamedTuple):
     linked: int
     heading: bool
     parent: Element
+    #: Number of the element that holds the parent.
+    around: int
 
 
 def _opened(tag: str, attributes: str, number: int, parent: Element) -> Element:
@@ -96,8 +98,10 @@ def split_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            parent = next(e for e in reversed(stack) if e.tag not in INLINE)
-            blocks.append(Block(text, linked, parent.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), parent))
+            outwards = (e for e in reversed(stack) if e.tag not in INLINE)
+            parent = next(outwards)
+            blocks.append(Block(text, linked, parent.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), parent,
+                                next(outwards, parent).number))
         parts.clear()
         linked = 0
 
@@ -205,9 +209,10 @@ def main_text(page: str) -> str:
     for i, block in enumerate(blocks):
         if i:
             edges.append((i - 1, i, 0.5))
-        if block.parent.number in last:
-            edges.append((last[block.parent.number], i, 1.0))
-        last[block.parent.number] = i
+        # Loose text is close to what its own element holds, a paragraph to its siblings.
+        places = {block.parent.number, block.around}
+        edges += [(j, i, 1.0) for j in {last[place] for place in places if place in last}]
+        last.update(dict.fromkeys(places, i))
     kept = minimum_cut([leaning(b) for b in blocks], edges)
     return "\n\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
