@@ -194,6 +194,14 @@ def test_short_paragraphs_stay_between_their_siblings():
     assert html_text.main_text(f"<div><p>{long}</p><p>Why</p><p>{long}</p></div>") == f"{long}\n\nWhy\n\n{long}"
 
 
+def test_links_are_found_where_the_graph_fails():
+    rng = np.random.default_rng(5)
+    points = embeddings._unit(np.repeat(rng.normal(size=(400, 16)), 2, axis=0) + 0.01 * rng.normal(size=(800, 16)))
+    unlinked = [np.full_like(level, -1) for level in graph_index.build(points.astype(np.float32))]
+    a, _ = embeddings.find_links(points, unlinked, points, 0.95)
+    assert len(a) == (points @ points.T >= 0.95).sum()
+
+
 def test_graph_finds_nearly_all_links():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(150, 16))

@@ -3,8 +3,9 @@
 Equal vectors count as one that stands for all of them. The distinct vectors
 are dealt into shards of bounded size, each with a graph of its own, and all of
 them, in blocks, are looked up in every shard. Beams widen until an audit
-against a full scan finds enough of the links; a vector whose whole beam is
-linked may have more links than that and is compared with the full shard.
+against a full scan finds enough of the nearest neighbours, linked or not; if
+none does before a full scan is cheaper, the whole block is compared with the full shard. So is a
+vector whose whole beam is linked, as it may have more links than that.
 Links are checked in double precision. A task returns how many links each
 vector has and one link less than a group has members, never all pairs.
 """
@@ -30,9 +31,15 @@ BLOCK_VECTORS = 4096
 FIRST_BEAM = 16
 WIDEST_BEAM = 256
 AUDITED = 128
+#: Neighbours of each audited vector that a search should find, and more if more are linked.
+NEAREST = 10
 RECALL = 0.98
+#: A full scan compares at least this many vectors in the time a search takes for one.
+SCAN_GAIN = 16
 #: Room for the rounding of single precision in the search.
 MARGIN = 1e-4
+#: By how much the same cosine may differ between the search and a full scan.
+ROUNDING = 1e-6
 PACKED = "dim int, part int, ids binary, copies binary, vectors binary"
 
 
@@ -67,6 +74,9 @@ def find_links(shard: np.ndarray, levels: list[np.ndarray], queries: np.ndarray,
     vectors, wanted = shard.astype(np.float32), queries.astype(np.float32)
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     truth = wanted[audited] @ vectors.T
+    linked = (truth >= least - MARGIN).sum(axis=1)
+    widest = min(WIDEST_BEAM, len(vectors))
+    truth = -np.sort(-np.partition(truth, -widest, axis=1)[:, -widest:], axis=1)
     beam, a, b = FIRST_BEAM, [], []
 
     def looked_up(rows: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,19 +84,24 @@ def find_links(shard: np.ndarray, levels: list[np.ndarray], queries: np.ndarray,
                  for i in range(0, len(rows), BATCH)]
         return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
 
-    linked = (truth >= least - MARGIN).sum(axis=1)
-    while beam < WIDEST_BEAM:
-        _, score = looked_up(audited, beam)
-        expected = np.minimum(linked, beam)
-        if np.minimum((score >= least - MARGIN).sum(axis=1), expected).sum() >= RECALL * expected.sum():
-            break
+    def enough(beam: int) -> bool:
+        expected = np.clip(linked, min(NEAREST, widest), min(beam, widest))
+        farthest = np.take_along_axis(truth, expected[:, None] - 1, 1)
+        hits = (looked_up(audited, beam)[1] >= farthest - ROUNDING).sum(axis=1)
+        return np.minimum(hits, expected).sum() >= RECALL * expected.sum()
+
+    while not (passed := enough(beam)):
         beam *= 2
-    found, score = looked_up(np.arange(len(queries)), beam)
-    near = score >= least - MARGIN
-    full = near.all(axis=1)
-    i, j = np.nonzero(near & ~full[:, None])
-    a.append(i)
-    b.append(found[i, j])
+        if beam > WIDEST_BEAM or beam * levels[-1].shape[1] * SCAN_GAIN > len(vectors):
+            break
+    full = np.ones(len(queries), bool)
+    if passed:
+        found, score = looked_up(np.arange(len(queries)), beam)
+        near = score >= least - MARGIN
+        full = near.all(axis=1)
+        i, j = np.nonzero(near & ~full[:, None])
+        a.append(i)
+        b.append(found[i, j])
     rest = np.flatnonzero(full)
     for start in range(0, len(rest), BATCH):
         i, j = np.nonzero(wanted[rest[start:start + BATCH]] @ vectors.T >= least - MARGIN)
