@@ -3,6 +3,9 @@ column selections reach the Parquet scan, hot keys are combined map-side."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tidewater.operators.bayes import exploded_labels
 from tidewater.plans import batch_jobs, bayes_jobs, contacts, sentiment, text_features
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow",
@@ -34,3 +37,10 @@ def test_grouped_counts_combine_before_the_shuffle(spark, sf0001):
     result = keyed.upsert(read_table(spark, sf0001, "contacts"),
                           read_table(spark, sf0001, "contact_updates"), "_id", "seq")
     assert "partial_max_by" in _plan(result.table)
+
+
+def test_exploding_tokens_does_not_repeat_the_cleansing(spark, sf0001):
+    tokens = text_features.tokens_of(spark, sf0001)
+    once = tokens._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace")
+    rows = exploded_labels(tokens, "polarity", F.col("tokens"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") <= once
