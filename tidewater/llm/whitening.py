@@ -57,12 +57,10 @@ def bit_plane_products(values: np.ndarray) -> np.ndarray:
     for i in range(dims * planes):
         shared[i, i:] = np.bitwise_count(words[i] & words[i:]).sum(axis=1, dtype=np.int64)
     shared += np.triu(shared, 1).T
-    weights = np.array([1 << p for p in range(planes)], object)
-    products = np.zeros((dims, dims), object)
-    by_plane = shared.reshape(dims, planes, dims, planes)
-    for p in range(planes):
-        for q in range(planes):
-            products += by_plane[:, p, :, q].astype(object) * (weights[p] * weights[q])
+    kind = np.int64 if 2 * planes + n.bit_length() < 63 else object
+    weights = np.array([1 << p for p in range(planes)], kind)
+    by_plane = shared.reshape(dims, planes, dims, planes).astype(kind)
+    products = ((by_plane * weights).sum(axis=3) * weights[:, None]).sum(axis=1).astype(object)
     low, sums = low.astype(object), shifted.sum(axis=0).astype(object)
     return products + np.outer(low, sums) + np.outer(sums, low) + n * np.outer(low, low)
 
