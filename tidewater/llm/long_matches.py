@@ -29,15 +29,16 @@ from tidewater.llm.words import INVERSE, MULTIPLIER, mixed, powers, text_groups
 from tidewater.sources.tables import table_path
 
 PHRASE = 20
+#: Bytes of text whose contexts go to one part, on average.
+PART_BYTES = 16 << 20
 #: Bytes of passages in one index, on average.
 SHARD_BYTES = 1 << 20
 #: Bytes of documents that are matched at once.
 STREAM_BYTES = 1 << 22
-#: Where a text's windows lie: document, which of its texts, first window, how many.
-PLACE = "doc long, version int, first int, n int"
-LINK = f"{PLACE}, owner long, owner_version int, place int"
-CONTEXT = f"phrase long, context long, {PLACE}"
-RANGES = "array<struct<first:int,last:int>>"
+#: Windows in a row: their phrase, a hash of all their bytes, the document, which
+#: of its texts, the first window and how many.
+CONTEXT = [("phrase", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("version", "<i4"), ("first", "<i4"), ("n", "<i4")]
+LINK = "doc long, version int, first int, n int, owner long, owner_version int, place int"
 
 
 class _Rolling:
@@ -64,112 +65,156 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:count], values[size - width:size - width + count])
 
 
-def _contexts(length: int):
-    """The contexts of each text, by their phrase."""
+def _packed(columns: list[np.ndarray], part: np.ndarray) -> pa.RecordBatch:
+    """The rows of each part as one value, a column after the other."""
+    order = np.argsort(part, kind="stable")
+    part, columns = part[order], [c[order].astype(kind) for c, (_, kind) in zip(columns, CONTEXT, strict=True)]
+    edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part)) if len(part) else [0]
+    rows = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]].astype(np.int64), pa.int64()),
+                                       pa.array(rows, pa.binary())], ["part", "contexts"])
+
+
+def _unpacked(values: pa.ChunkedArray) -> list[np.ndarray]:
+    width = sum(np.dtype(kind).itemsize for _, kind in CONTEXT)
+    parts: list[list[np.ndarray]] = [[] for _ in CONTEXT]
+    for value in values:
+        data, at = value.as_buffer(), 0
+        for column, (_, kind) in zip(parts, CONTEXT, strict=True):
+            column.append(np.frombuffer(data, kind, data.size // width, at))
+            at += column[-1].nbytes
+    return [np.concatenate(column) for column in parts]
+
+
+def _traced(columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Links each context to the first document that has it.
+
+    Returns the links, the other rows, which lie in the first document itself,
+    and which of those stand beside another context of their phrase.
+    """
+    phrase, context, doc, version, first, n = columns
+    order = np.lexsort((first, version, doc, context, phrase))
+    phrase, context, doc, version, first, n = columns = [c[order] for c in columns]
+    new_phrase = np.ones(len(order) + 1, bool)
+    new_phrase[1:-1] = phrase[1:] != phrase[:-1]
+    head = new_phrase[:-1].copy()
+    head[1:] |= context[1:] != context[:-1]
+    heads = np.flatnonzero(head)
+    group = np.cumsum(head) - 1
+    own = doc == doc[heads[group]]
+    beside = ~new_phrase[heads] | ~new_phrase[np.append(heads[1:], len(order))]
+    linked, owner = np.flatnonzero(~own), heads[group[~own]]
+    links = _joined([doc[linked], version[linked], first[linked], n[linked], doc[owner], version[owner], first[owner]])
+    return links, [c[own] for c in columns], beside[group[own]]
+
+
+def _joined(links: list[np.ndarray]) -> list[np.ndarray]:
+    """Links with those that go on from each other made one."""
+    order = np.lexsort((links[2], links[6] - links[2], links[5], links[4], links[1], links[0]))
+    doc, version, first, n, owner, owner_version, place = links = [c[order] for c in links]
+    if not len(doc):
+        return links
+    new = np.ones(len(doc), bool)
+    new[1:] = first[1:] > first[:-1] + n[:-1]
+    for same in (doc, version, owner, owner_version, place - first):
+        new[1:] |= same[1:] != same[:-1]
+    heads = np.flatnonzero(new)
+    last = np.append(heads[1:], len(doc)) - 1
+    return [doc[heads], version[heads], first[heads], first[last] + n[last] - first[heads],
+            owner[heads], owner_version[heads], place[heads]]
+
+
+def _link_rows(links: list[np.ndarray], lone: list[np.ndarray] | None = None) -> pa.Table:
+    """Rows of links; contexts that are to be compared by window have no owner, and their phrase as ``part``."""
+    names = [c.split()[0] for c in LINK.split(", ")]
+    table = pa.table([pa.array(c) for c in links], names)
+    if lone is not None:
+        phrase, _, doc, version, first, n = lone
+        table = pa.concat_tables([table, pa.table({
+            "doc": doc, "version": version, "first": first, "n": n, "part": phrase.view(np.int64)})], promote_options="default")
+    return table
+
+
+def _contexts(length: int, parts: int):
+    """Packs the contexts of a batch by phrase; of equal ones in a batch, only the first document's travel."""
     phrase = min(PHRASE, length)
 
+    def found(docs: np.ndarray, versions: np.ndarray, column: pa.Array) -> Iterator[list[np.ndarray]]:
+        for texts in text_groups(column, 1 << 18):
+            if len(texts.data) < length:
+                continue
+            rolling = _Rolling(texts.data)
+            least = _sliding_min(rolling.every(phrase), length - phrase + 1)
+            new = np.ones(len(least), bool)
+            new[1:] = least[1:] != least[:-1]
+            # Windows that reach into the next text aren't any.
+            last = np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1])
+            for edge in (texts.offsets, last):
+                new[edge[edge < len(least)]] = True
+            first = np.flatnonzero(new)
+            ends = np.append(first[1:], len(least))
+            owner = np.searchsorted(texts.offsets, first, "right") - 1
+            whole = first + length <= texts.offsets[owner + 1]
+            first, ends, owner = first[whole], ends[whole], owner[whole]
+            yield [least[first], rolling.of(first, ends + length - 1), docs[texts.first + owner],
+                   versions[texts.first + owner], (first - texts.offsets[owner]).astype(np.int32),
+                   (ends - first).astype(np.int32)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for texts in text_groups(batch.column(2), 1 << 18):
-                if len(texts.data) < length:
-                    continue
-                rolling = _Rolling(texts.data)
-                least = _sliding_min(rolling.every(phrase), length - phrase + 1)
-                new = np.ones(len(least), bool)
-                new[1:] = least[1:] != least[:-1]
-                new[texts.offsets[1:-1][texts.offsets[1:-1] < len(least)]] = True
-                # Windows that reach into the next text aren't any.
-                last = np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1])
-                new[last[last < len(least)]] = True
-                first = np.flatnonzero(new)
-                ends = np.append(first[1:], len(least))
-                owner = np.searchsorted(texts.offsets, first, "right") - 1
-                whole = first + length <= texts.offsets[owner + 1]
-                first, ends, owner = first[whole], ends[whole], owner[whole]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(least[first].view(np.int64)),
-                     pa.array(rolling.of(first, ends + length - 1).view(np.int64)),
-                     pa.array(docs[texts.first + owner]), pa.array(versions[texts.first + owner]),
-                     pa.array((first - texts.offsets[owner]).astype(np.int32)),
-                     pa.array((ends - first).astype(np.int32))],
-                    ["phrase", "context", "doc", "version", "first", "n"])
+            groups = list(found(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)))
+            if not groups:
+                continue
+            links, own, _ = _traced([np.concatenate(c) for c in zip(*groups, strict=True)])
+            packed = _packed(own, own[0] % np.uint64(parts))
+            yield _mixed_rows(packed, links)
     return run
 
 
-def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links contexts to the first document that has them.
+def _mixed_rows(packed: pa.RecordBatch, links: list[np.ndarray]) -> pa.RecordBatch:
+    table = pa.concat_tables([pa.Table.from_batches([packed]), _link_rows(links)], promote_options="default")
+    return table.combine_chunks().to_batches()[0] if len(table) else pa.RecordBatch.from_pylist([], table.schema)
 
-    Rows come by phrase, context and document. The first row of each context
-    is its owner. Where a phrase has several contexts, their owners are
-    returned as well, without an owner of their own.
-    """
-    before = None  # the last context's owner, and whether it was returned
-    for batch in batches:
-        columns = [c.to_numpy() for c in batch.columns]
-        if not len(columns[0]):
-            continue
-        returned = before is None or before[1]
-        if before is not None:
-            columns = [np.append(b, c).astype(c.dtype) for b, c in zip(before[0], columns, strict=True)]
-        phrase, context, doc, *_ = columns
-        new_phrase = np.append(True, phrase[1:] != phrase[:-1])
-        head = np.append(True, new_phrase[1:] | (context[1:] != context[:-1]))
-        heads = np.flatnonzero(head)
-        owner = heads[np.cumsum(head) - 1]
-        linked = doc != doc[owner]
-        # A context's owner is compared if the contexts beside it have its phrase too.
-        after = np.append(~new_phrase[heads[1:]], False)
-        compared = ~new_phrase[heads] | after
-        if before is not None and returned:
-            compared[0] = False
-        lone = heads[compared]
-        rows = np.concatenate([np.flatnonzero(linked), lone])
-        source = np.concatenate([owner[linked], lone])
-        none = pa.array(np.arange(len(rows)) >= linked.sum())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c[rows]) for c in columns[2:]]
-            + [pa.compute.if_else(none, None, pa.array(columns[i][source])) for i in (2, 3, 4)],
-            ["doc", "version", "first", "n", "owner", "owner_version", "place"])
-        last = heads[-1]
-        done = bool(compared[-1]) or (last == 0 and before is not None and returned)
-        before = [c[last] for c in columns], done
 
+def _trace_part(rows: pa.Table) -> pa.Table:
+    links, own, beside = _traced(_unpacked(rows["contexts"]))
+    return _link_rows(links, [c[beside] for c in own])
 
-def _windows(length: int):
-    """Every window of the wanted contexts as a context of its own."""
+
+def _windows(length: int, parts: int):
+    """Packs every window of the wanted contexts as a context of its own, by the context's phrase."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            bounds = batch.column(3).offsets.to_numpy()
-            firsts, counts = (x.to_numpy() for x in batch.column(3).flatten().flatten())
+            bounds = batch.column(3).offsets.to_numpy() - batch.column(3).offsets[0].as_py()
+            phrases, firsts, counts = (x.to_numpy() for x in batch.column(3).flatten().flatten())
             for texts in text_groups(batch.column(2)):
                 rows = np.arange(bounds[texts.first], bounds[texts.first + len(texts.offsets) - 1])
-                owner = np.searchsorted(bounds, rows, "right") - 1
-                n = counts[rows - bounds[0]].astype(np.int64)
-                at = np.repeat(firsts[rows - bounds[0]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                owner = np.repeat(owner, n)
+                n = counts[rows].astype(np.int64)
+                at = np.repeat(firsts[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                owner = np.repeat(np.searchsorted(bounds, rows, "right") - 1, n)
                 start = at + texts.offsets[owner - texts.first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_Rolling(texts.data).of(start, start + length).view(np.int64)),
-                     pa.array(np.zeros(len(at), np.int64)), pa.array(docs[owner]), pa.array(versions[owner]),
-                     pa.array(at.astype(np.int32)), pa.array(np.ones(len(at), np.int32))],
-                    ["phrase", "context", "doc", "version", "first", "n"])
+                yield _packed([_Rolling(texts.data).of(start, start + length), np.zeros(len(at), np.uint64),
+                               docs[owner], versions[owner], at, np.ones(len(at), np.int32)],
+                              np.repeat(phrases[rows].view(np.uint64) % np.uint64(parts), n))
     return run
 
 
 def links_to_earlier(texts: DataFrame, length: int) -> DataFrame:
     """Stretches of ``texts`` that may stand in an earlier document, and where."""
-    def traced(rows: DataFrame) -> DataFrame:
-        return (rows.repartition("phrase").sortWithinPartitions("phrase", "context", "doc", "version", "first")
-                .mapInArrow(_trace, LINK))
-
-    found = stored(traced(texts.mapInArrow(_contexts(length), CONTEXT)), "traced-contexts")
-    lone = (found.where("owner is null").groupBy("doc", "version")
-            .agg(F.collect_set(F.struct("first", "n")).alias("wanted")))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(3 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+    traced = f"{LINK}, part long"
+    near = stored(texts.mapInArrow(_contexts(length, parts), f"part long, contexts binary, {LINK}"), "contexts")
+    far = stored(near.where("contexts is not null").select("part", "contexts")
+                 .groupBy("part").applyInArrow(_trace_part, traced), "traced-contexts")
+    lone = (far.where("owner is null").groupBy("doc", "version")
+            .agg(F.collect_list(F.struct("part", "first", "n")).alias("wanted")))
     windows = (texts.join(lone, ["doc", "version"]).select("doc", "version", "text", "wanted")
-               .mapInArrow(_windows(length), CONTEXT))
-    return found.where("owner is not null").union(traced(windows).where("owner is not null"))
+               .mapInArrow(_windows(length, parts), "part long, contexts binary")
+               .groupBy("part").applyInArrow(_trace_part, traced))
+    return (near.drop("part", "contexts").union(far.drop("part")).union(windows.drop("part"))
+            .where("owner is not null"))
 
 
 def _cut(length: int):
