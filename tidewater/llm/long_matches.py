@@ -67,7 +67,7 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 def _packed(columns: list[np.ndarray], part: np.ndarray) -> pa.RecordBatch:
     """The rows of each part as one value, a column after the other."""
-    order = np.argsort(part, kind="stable")
+    order = np.argsort(part.astype(np.min_scalar_type(int(part.max(initial=0)))), kind="stable")
     part, columns = part[order], [c[order].astype(kind) for c, (_, kind) in zip(columns, CONTEXT, strict=True)]
     edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part)) if len(part) else [0]
     rows = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(edges[:-1], edges[1:], strict=True)]
@@ -92,7 +92,12 @@ def _traced(columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarra
     Returns the links, the other rows, which lie in the first document itself,
     and which of those stand beside another context of their phrase.
     """
-    phrase, context, doc, version, first, n = columns
+    order = np.argsort(columns[0])
+    edge = np.append(True, np.diff(columns[0][order]) != 0)
+    single = edge & np.append(edge[1:], True)
+    # A phrase that stands once needs no further look.
+    alone = [c[order[single]] for c in columns]
+    phrase, context, doc, version, first, n = columns = [c[order[~single]] for c in columns]
     order = np.lexsort((first, version, doc, context, phrase))
     phrase, context, doc, version, first, n = columns = [c[order] for c in columns]
     new_phrase = np.ones(len(order) + 1, bool)
@@ -105,7 +110,8 @@ def _traced(columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarra
     beside = ~new_phrase[heads] | ~new_phrase[np.append(heads[1:], len(order))]
     linked, owner = np.flatnonzero(~own), heads[group[~own]]
     links = _joined([doc[linked], version[linked], first[linked], n[linked], doc[owner], version[owner], first[owner]])
-    return links, [c[own] for c in columns], beside[group[own]]
+    return (links, [np.concatenate([a, c[own]]) for a, c in zip(alone, columns, strict=True)],
+            np.append(np.zeros(len(alone[0]), bool), beside[group[own]]))
 
 
 def _joined(links: list[np.ndarray]) -> list[np.ndarray]:

@@ -69,16 +69,18 @@ class RunIndex:
         order = suffix_order(text)
         last = text[order - 1]
         head = np.flatnonzero(np.append(True, last[1:] != last[:-1]))
-        self.starts = np.append(head, len(text))
-        self.bytes = last[head].astype(np.int64)
-        self.first, self.last = order[head], order[self.starts[1:] - 1]
+        self.starts = np.append(head, len(text)).astype(np.int32)
+        self.bytes = last[head]
+        self.first, self.last = order[head].astype(np.int32), order[self.starts[1:] - 1].astype(np.int32)
         by_byte = np.argsort(self.bytes, kind="stable")
         sizes = np.diff(self.starts)[by_byte]
-        self.leads = np.empty(len(head), np.int64)
+        self.leads = np.empty(len(head), np.int32)
         self.leads[by_byte] = np.cumsum(sizes) - sizes
-        self.sampled = np.searchsorted(self.starts, np.arange(0, len(text), SAMPLE), "right") - 1
-        self.keys = (self.bytes * len(head) + np.arange(len(head)))[by_byte]
-        self.by_byte = by_byte
+        places = np.arange(0, len(text), SAMPLE, dtype=np.int32)
+        self.sampled = (np.searchsorted(self.starts, places, "right") - 1).astype(np.int32)
+        # The runs of each byte follow each other here.
+        self.by_byte = by_byte.astype(np.int32)
+        self.groups = np.searchsorted(self.bytes[by_byte], np.arange(257))
         self.words = words_at(text)
         # Neighbouring rows that share ``length`` bytes are the occurrences of one string.
         same = np.ones(len(text) - 1, bool)
@@ -145,8 +147,13 @@ class RunIndex:
     def _jump(self, lost: np.ndarray, byte: np.ndarray, rest: np.ndarray, words: np.ndarray,
               row: np.ndarray, run: np.ndarray, shared: np.ndarray) -> None:
         """Moves lanes to the nearest run with their byte that shares more with the rest of the pattern."""
-        below = np.searchsorted(self.keys, byte * len(self.bytes) + run[lost])
-        runs = [self.by_byte[np.clip(below - 1, 0, None)], self.by_byte[np.minimum(below, len(self.keys) - 1)]]
+        below, end = self.groups[byte], self.groups[byte + 1]
+        size = int((end - below).max(initial=0))
+        # Binary search for the first run of the byte at or after the lane's own, in all lanes at once.
+        for step in (1 << i for i in reversed(range(size.bit_length()))):
+            probe = below + step - 1
+            below = np.where((probe < end) & (self.by_byte[np.minimum(probe, end - 1)] < run[lost]), probe + 1, below)
+        runs = [self.by_byte[np.clip(below - 1, 0, None)], self.by_byte[np.minimum(below, len(self.by_byte) - 1)]]
         lengths = [np.where(self.bytes[r] == byte, self._shared(at[r], words, rest), -1)
                    for r, at in zip(runs, (self.last, self.first), strict=True)]
         above = lengths[0] >= lengths[1]
