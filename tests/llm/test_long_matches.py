@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tidewater.llm.long_matches import drop_long_matches
-from tidewater.llm.run_index import END, GAP, STOP, RunIndex, suffix_order
+from tidewater.llm.run_index import END, GAP, STOP, RunIndex, suffix_order, words_at
 
 FIELDS = "doc_id long, text string, n_spans int, doc string, first string"
 
@@ -66,8 +66,8 @@ def test_index_finds_every_string_and_its_least_owner():
                  for letters in ["ab", "abcd efgh", "a"] * 3]
         owners = [rng.randrange(20) for _ in texts]
         joined = bytes([GAP]).join(texts) + bytes([END])
-        order = sorted(range(len(joined)), key=lambda i: joined[i:] + joined[:i])
-        assert suffix_order(np.frombuffer(joined, np.uint8)).tolist() == order
+        order = sorted(range(len(joined)), key=lambda i: joined[i:])
+        assert suffix_order(words_at(np.frombuffer(joined, np.uint8))).tolist() == order
         patterns = [b"".join(rng.choice(texts)[:rng.randrange(80)] for _ in range(i)) + b"zab" for i in range(12)]
         data = b"".join(p + bytes([STOP]) for p in patterns)
         bounds = np.cumsum([0, *(len(p) + 1 for p in patterns)])

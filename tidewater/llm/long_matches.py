@@ -31,6 +31,8 @@ from tidewater.sources.tables import table_path
 PHRASE = 20
 #: Bytes of text whose contexts go to one part, on average.
 PART_BYTES = 16 << 20
+#: Bytes of text whose contexts are compared before they travel.
+BATCH_BYTES = 4 << 20
 #: Bytes of passages in one index, on average.
 SHARD_BYTES = 1 << 20
 #: Bytes of documents that are matched at once.
@@ -166,14 +168,21 @@ def _contexts(length: int, parts: int):
                    versions[texts.first + owner], (first - texts.offsets[owner]).astype(np.int32),
                    (ends - first).astype(np.int32)]
 
+    def packed(groups: list[list[np.ndarray]]) -> pa.RecordBatch:
+        links, own, _ = _traced([np.concatenate(c) for c in zip(*groups, strict=True)])
+        return _mixed_rows(_packed(own, own[0] % np.uint64(parts)), links)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = list(found(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)))
-            if not groups:
-                continue
-            links, own, _ = _traced([np.concatenate(c) for c in zip(*groups, strict=True)])
-            packed = _packed(own, own[0] % np.uint64(parts))
-            yield _mixed_rows(packed, links)
+            groups, size = [], 0
+            for group in found(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)):
+                groups.append(group)
+                size += int(group[5].sum())
+                if size > BATCH_BYTES:
+                    yield packed(groups)
+                    groups, size = [], 0
+            if groups:
+                yield packed(groups)
     return run
 
 

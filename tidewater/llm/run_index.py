@@ -30,10 +30,13 @@ def words_at(data: np.ndarray) -> np.ndarray:
     return words
 
 
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Start positions of the rotations of ``text`` in order; its last byte has to be unique."""
-    n = len(text)
-    first = words_at(np.concatenate([text, text[:8]]))[:n].byteswap()
+def suffix_order(words: np.ndarray) -> np.ndarray:
+    """Start positions of the suffixes of a text in order, by its ``words_at``.
+
+    The text's last byte has to be unique and above zero.
+    """
+    n = len(words)
+    first = words.byteswap()
     order = np.argsort(first)
     new = np.ones(n, bool)
     new[1:] = first[order[1:]] != first[order[:-1]]
@@ -66,7 +69,8 @@ class RunIndex:
         self.length = length
         joined = bytes([GAP]).join(texts) + bytes([END])
         text = np.frombuffer(joined, np.uint8)
-        order = suffix_order(text)
+        self.words = words_at(text)
+        order = suffix_order(self.words)
         last = text[order - 1]
         head = np.flatnonzero(np.append(True, last[1:] != last[:-1]))
         self.starts = np.append(head, len(text)).astype(np.int32)
@@ -81,13 +85,14 @@ class RunIndex:
         # The runs of each byte follow each other here.
         self.by_byte = by_byte.astype(np.int32)
         self.groups = np.searchsorted(self.bytes[by_byte], np.arange(257))
-        self.words = words_at(text)
         # Neighbouring rows that share ``length`` bytes are the occurrences of one string.
-        same = np.ones(len(text) - 1, bool)
+        same = np.arange(1, len(text))
         for offset in [*range(0, length - 7, 8), length - 8]:
-            words = self.words[(order + offset) % len(text)]
-            same &= words[1:] == words[:-1]
-        strings = np.flatnonzero(np.append(True, ~same))
+            here, above = (self.words[(order[rows] + offset) % len(text)] for rows in (same, same - 1))
+            same = same[here == above]
+        new = np.ones(len(text), bool)
+        new[same] = False
+        strings = np.flatnonzero(new)
         by_place = np.repeat(np.array(owners, np.int64), [len(t) + 1 for t in texts])
         least = np.minimum.reduceat(by_place[order], strings)
         self.owners = np.repeat(least, np.diff(np.append(strings, len(text))))
