@@ -39,8 +39,9 @@ SHARD_BYTES = 1 << 20
 STREAM_BYTES = 1 << 22
 #: Windows in a row: their phrase, a hash of all their bytes, the document, which
 #: of its texts, the first window and how many.
-CONTEXT = [("phrase", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("version", "<i4"), ("first", "<i4"), ("n", "<i4")]
+CONTEXT_KINDS = ["<u8", "<u8", "<i8", "<i4", "<i4", "<i4"]
 LINK = "doc long, version int, first int, n int, owner long, owner_version int, place int"
+LINK_KINDS = ["<i8", "<i4", "<i4", "<i4", "<i8", "<i4", "<i4"]
 
 
 class _Rolling:
@@ -67,22 +68,21 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:count], values[size - width:size - width + count])
 
 
-def _packed(columns: list[np.ndarray], part: np.ndarray) -> pa.RecordBatch:
-    """The rows of each part as one value, a column after the other."""
+def _packed(columns: list[np.ndarray], kinds: list[str], part: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The parts that have rows, and the rows of each as one value, a column after the other."""
     order = np.argsort(part.astype(np.min_scalar_type(int(part.max(initial=0)))), kind="stable")
-    part, columns = part[order], [c[order].astype(kind) for c, (_, kind) in zip(columns, CONTEXT, strict=True)]
-    edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part)) if len(part) else [0]
-    rows = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]].astype(np.int64), pa.int64()),
-                                       pa.array(rows, pa.binary())], ["part", "contexts"])
+    part, columns = part[order], [c[order].astype(kind) for c, kind in zip(columns, kinds, strict=True)]
+    edges = np.flatnonzero(np.append(np.append(True, part[1:] != part[:-1]), True)) if len(part) else np.zeros(1, int)
+    return part[edges[:-1]].astype(np.int64), [b"".join(c[a:b].tobytes() for c in columns)
+                                               for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
-def _unpacked(values: pa.ChunkedArray) -> list[np.ndarray]:
-    width = sum(np.dtype(kind).itemsize for _, kind in CONTEXT)
-    parts: list[list[np.ndarray]] = [[] for _ in CONTEXT]
+def _unpacked(values: pa.ChunkedArray, kinds: list[str]) -> list[np.ndarray]:
+    width = sum(np.dtype(kind).itemsize for kind in kinds)
+    parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in kinds]
     for value in values:
         data, at = value.as_buffer(), 0
-        for column, (_, kind) in zip(parts, CONTEXT, strict=True):
+        for column, kind in zip(parts, kinds, strict=True):
             column.append(np.frombuffer(data, kind, data.size // width, at))
             at += column[-1].nbytes
     return [np.concatenate(column) for column in parts]
@@ -132,15 +132,13 @@ def _joined(links: list[np.ndarray]) -> list[np.ndarray]:
             owner[heads], owner_version[heads], place[heads]]
 
 
-def _link_rows(links: list[np.ndarray], lone: list[np.ndarray] | None = None) -> pa.Table:
+def _link_rows(links: list[np.ndarray], lone: list[np.ndarray]) -> pa.Table:
     """Rows of links; contexts that are to be compared by window have no owner, and their phrase as ``part``."""
     names = [c.split()[0] for c in LINK.split(", ")]
-    table = pa.table([pa.array(c) for c in links], names)
-    if lone is not None:
-        phrase, _, doc, version, first, n = lone
-        table = pa.concat_tables([table, pa.table({
-            "doc": doc, "version": version, "first": first, "n": n, "part": phrase.view(np.int64)})], promote_options="default")
-    return table
+    phrase, _, doc, version, first, n = lone
+    return pa.concat_tables([pa.table([pa.array(c) for c in links], names), pa.table({
+        "doc": doc, "version": version, "first": first, "n": n, "part": phrase.view(np.int64)})],
+        promote_options="default")
 
 
 def _contexts(length: int, parts: int):
@@ -170,7 +168,12 @@ def _contexts(length: int, parts: int):
 
     def packed(groups: list[list[np.ndarray]]) -> pa.RecordBatch:
         links, own, _ = _traced([np.concatenate(c) for c in zip(*groups, strict=True)])
-        return _mixed_rows(_packed(own, own[0] % np.uint64(parts)), links)
+        part, rows = _packed(own, CONTEXT_KINDS, own[0] % np.uint64(parts))
+        # The links found so far travel along with the first part's rows.
+        _, known = _packed(links, LINK_KINDS, np.zeros(len(links[0]), np.int64))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part), pa.array(rows, pa.binary()),
+             pa.array([*known, *[None] * len(rows)][:len(rows)], pa.binary())], ["part", "contexts", "links"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,14 +189,10 @@ def _contexts(length: int, parts: int):
     return run
 
 
-def _mixed_rows(packed: pa.RecordBatch, links: list[np.ndarray]) -> pa.RecordBatch:
-    table = pa.concat_tables([pa.Table.from_batches([packed]), _link_rows(links)], promote_options="default")
-    return table.combine_chunks().to_batches()[0] if len(table) else pa.RecordBatch.from_pylist([], table.schema)
-
-
 def _trace_part(rows: pa.Table) -> pa.Table:
-    links, own, beside = _traced(_unpacked(rows["contexts"]))
-    return _link_rows(links, [c[beside] for c in own])
+    links, own, beside = _traced(_unpacked(rows["contexts"], CONTEXT_KINDS))
+    known = _unpacked(rows["links"].drop_null(), LINK_KINDS)
+    return _link_rows([np.concatenate(c) for c in zip(known, links, strict=True)], [c[beside] for c in own])
 
 
 def _windows(length: int, parts: int):
@@ -209,9 +208,13 @@ def _windows(length: int, parts: int):
                 at = np.repeat(firsts[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())
                 owner = np.repeat(np.searchsorted(bounds, rows, "right") - 1, n)
                 start = at + texts.offsets[owner - texts.first]
-                yield _packed([_Rolling(texts.data).of(start, start + length), np.zeros(len(at), np.uint64),
-                               docs[owner], versions[owner], at, np.ones(len(at), np.int32)],
-                              np.repeat(phrases[rows].view(np.uint64) % np.uint64(parts), n))
+                part, packed = _packed(
+                    [_Rolling(texts.data).of(start, start + length), np.zeros(len(at), np.uint64),
+                     docs[owner], versions[owner], at, np.ones(len(at), np.int32)], CONTEXT_KINDS,
+                    np.repeat(phrases[rows].view(np.uint64) % np.uint64(parts), n))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part), pa.array(packed, pa.binary()), pa.nulls(len(part), pa.binary())],
+                    ["part", "contexts", "links"])
     return run
 
 
@@ -219,17 +222,17 @@ def links_to_earlier(texts: DataFrame, length: int) -> DataFrame:
     """Stretches of ``texts`` that may stand in an earlier document, and where."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(3 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
-    traced = f"{LINK}, part long"
-    near = stored(texts.mapInArrow(_contexts(length, parts), f"part long, contexts binary, {LINK}"), "contexts")
-    far = stored(near.where("contexts is not null").select("part", "contexts")
-                 .groupBy("part").applyInArrow(_trace_part, traced), "traced-contexts")
-    lone = (far.where("owner is null").groupBy("doc", "version")
+
+    def traced(packed: DataFrame) -> DataFrame:
+        return packed.groupBy("part").applyInArrow(_trace_part, f"{LINK}, part long")
+
+    packed = "part long, contexts binary, links binary"
+    found = stored(traced(texts.mapInArrow(_contexts(length, parts), packed)), "traced-contexts")
+    lone = (found.where("owner is null").groupBy("doc", "version")
             .agg(F.collect_list(F.struct("part", "first", "n")).alias("wanted")))
     windows = (texts.join(lone, ["doc", "version"]).select("doc", "version", "text", "wanted")
-               .mapInArrow(_windows(length, parts), "part long, contexts binary")
-               .groupBy("part").applyInArrow(_trace_part, traced))
-    return (near.drop("part", "contexts").union(far.drop("part")).union(windows.drop("part"))
-            .where("owner is not null"))
+               .mapInArrow(_windows(length, parts), packed))
+    return found.union(traced(windows)).where("owner is not null").drop("part")
 
 
 def _cut(length: int):
