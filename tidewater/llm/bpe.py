@@ -216,18 +216,18 @@ def _codec(ranks: bytes) -> Codec:
     return Codec(ranks)
 
 
-def _code(ranks: bytes):
-    """Adds packed tokens and decoded bytes of the last column, the text."""
+def _code(ranks: bytes, decode: bool):
+    """Adds packed tokens of the last column, the text, and the bytes they stand for if asked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
         for batch in batches:
             for texts in text_groups(batch.column(batch.num_columns - 1), 2 << 20):
                 tokens = codec.encode(texts)
                 part = batch.slice(texts.first, len(tokens))
+                decoded = [pa.array(codec.decode(tokens), pa.binary())] if decode else []
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(tokens, pa.binary()),
-                     pa.array(codec.decode(tokens), pa.binary())],
-                    [*batch.schema.names, "tokens", "decoded"])
+                    [*part.columns, pa.array(tokens, pa.binary()), *decoded],
+                    [*batch.schema.names, "tokens", "decoded"][:batch.num_columns + 1 + decode])
     return run
 
 
@@ -237,17 +237,18 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, text: str = "text", ranks: bytes | None = None) -> DataFrame:
-    """``docs`` with ``tokens`` (packed token ids) and ``decoded`` (the bytes they stand for).
+def encode_texts(docs: DataFrame, text: str = "text", ranks: bytes | None = None, *,
+                 decode: bool = True) -> DataFrame:
+    """``docs`` with ``tokens`` (packed token ids) and, with ``decode``, ``decoded`` (the bytes they stand for).
 
     A null text is encoded as an empty one. Earlier columns of these two names
     are replaced.
     """
-    others = [c for c in docs.columns if c not in (text, "tokens", "decoded")]
+    added = ["tokens", "decoded"][:1 + decode]
+    others = [c for c in docs.columns if c != text and c not in added]
     picked = docs.select(*others, text)
-    schema = T.StructType([*picked.schema.fields, T.StructField("tokens", T.BinaryType()),
-                           T.StructField("decoded", T.BinaryType())])
-    return picked.mapInArrow(_code(ranks or read_ranks()), schema)
+    schema = T.StructType([*picked.schema.fields, *(T.StructField(c, T.BinaryType()) for c in added)])
+    return picked.mapInArrow(_code(ranks or read_ranks(), decode), schema)
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

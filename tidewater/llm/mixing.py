@@ -106,11 +106,13 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, text: str = "text",
              .where(F.col("_taken") > 0))
     copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))
     left = (F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
-    cut = F.array_join(F.slice(F.split(text, WORD_END), F.lit(1), left), "")
-    return (docs.withColumn("row", row_key(key, source, text)).dropDuplicates(["row"])
-            .join(taken, "row").withColumn("_copy", F.explode(copies))
-            .withColumn(text, F.when(left < F.col("_size"), cut).otherwise(F.col(text)))
-            .select(*docs.columns))
+    whole = F.col("doc").getField(text)
+    cut = F.array_join(F.slice(F.split(whole, WORD_END), F.lit(1), left), "")
+    # The caller's columns travel in a struct, so none of their names can clash.
+    return (docs.select(F.struct(*docs.columns).alias("doc"), row_key(key, source, text).alias("row"))
+            .dropDuplicates(["row"]).join(taken, "row").withColumn("_copy", F.explode(copies))
+            .select(*(F.when(left < F.col("_size"), cut).otherwise(whole).alias(c) if c == text
+                      else F.col("doc").getField(c).alias(c) for c in docs.columns)))
 
 
 def cycled_weights(docs: DataFrame, source: str = "source", cycle: int = 3) -> DataFrame:

@@ -234,10 +234,12 @@ def drop_rejected(docs: DataFrame, text: str = "text", host: str = "source",
     """The rows of ``docs`` that the quality rules keep, without their frequent lines."""
     verdicts = (quality_rules(docs, text, host, key, **rules).where("kept")
                 .groupBy("row").agg(F.first("frequent_lines").alias("_dropped")))
-    kept = (docs.withColumn("row", row_key(key, host, text)).join(verdicts, "row").drop("row")
-            .select(*(c for c in docs.columns if c != text), text, "_dropped"))
-    schema = docs.select(*kept.columns[:-1]).schema
-    return kept.mapInArrow(_without_lines, schema).select(*docs.columns)
+    # The caller's columns travel in a struct, so none of their names can clash.
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != text)).alias("doc"),
+                       F.col(text).alias("text"), row_key(key, host, text).alias("row"))
+    kept = rows.join(verdicts, "row").select("doc", "text", "_dropped")
+    return kept.mapInArrow(_without_lines, kept.drop("_dropped").schema).select(
+        *(F.col("text" if c == text else f"doc.`{c}`").alias(c) for c in docs.columns))
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -198,8 +198,10 @@ def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", *,
-                 length: int = 50) -> DataFrame:
-    """``docs`` without the words that an earlier document already has, plus ``n_removed``.
+                 length: int = 50, removed: str = "n_removed") -> DataFrame:
+    """``docs`` without the words that an earlier document already has, plus how many those were.
+
+    The number goes into a column named ``removed``, in place of any of that name.
 
     A word goes if it lies in ``length`` consecutive words that also stand in a
     document with a smaller ``key`` (an integer). All texts are compared as they
@@ -232,7 +234,7 @@ def drop_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", *,
             .sortWithinPartitions("shard", F.col("passage").isNull())
             .mapInArrow(_stream, result)
             .select(*(F.col("text").alias(c) if c == text else F.col("others").getField(c).alias(c)
-                      for c in docs.columns), "n_removed"))
+                      for c in docs.columns if c != removed), F.col("n_removed").alias(removed)))
 
 
 def strip_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
