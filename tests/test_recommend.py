@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import similarity
 from tidewater.operators.recommend import fit_als, recommend_all
+from tidewater.plans import recommend_jobs
 
 
 def test_recommendations_are_model_predictions(spark):
@@ -29,3 +35,50 @@ def test_recommendations_are_model_predictions(spark):
     for r in predicted:
         assert r["prediction"] == pytest.approx(r["score"], rel=1e-5, abs=1e-5)
     assert recs.where(F.col("score").isNull()).count() == 0
+
+
+def test_one_users_recommendations_from_saved_factors(spark, sf0001):
+    path = recommend_jobs.fit_factors(spark, sf0001)
+    every = recommend_jobs.als_recommendations(spark, sf0001, model_path=path)
+    user = every.agg(F.min("user_id")).first()[0]
+    expected = sorted(every.where(F.col("user_id") == user).collect(), key=lambda r: r["rank"])
+    got = sorted(recommend_jobs.recommend_for_user(spark, sf0001, model_path=path).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in got] == list(range(1, 11))
+    assert [r["score"] for r in got] == pytest.approx([r["score"] for r in expected], rel=1e-5)
+    assert {r["movie_id"]: r["title"] for r in got} == {r["movie_id"]: r["title"] for r in expected}
+    assert recommend_jobs.recommend_for_user(spark, sf0001, -5, model_path=path).count() == 0
+
+
+def _similar(rows, k):
+    """Every pair of movies, one by one."""
+    lines: dict[tuple, list] = {}
+    for user, movie, rating in rows:
+        lines.setdefault((movie, user), []).append(rating)
+    vectors: dict[int, dict] = {}
+    for (movie, user), values in lines.items():
+        vectors.setdefault(movie, {})[user] = sum(values) / len(values)
+    norm = {m: math.sqrt(sum(x * x for x in v.values())) for m, v in vectors.items()}
+    found: dict[int, list] = {}
+    for a, b in itertools.permutations(vectors, 2):
+        dot = sum(x * vectors[b].get(u, 0) for u, x in vectors[a].items())
+        if dot and round(dot / norm[a] / norm[b], 6) > 0:
+            found.setdefault(a, []).append((-round(dot / norm[a] / norm[b], 6), b))
+    return {(a, i): (b, -s) for a, rows in found.items() for i, (s, b) in enumerate(sorted(rows)[:k], 1)}
+
+
+@pytest.mark.parametrize("tile,piece", [(1024, 10**6), (7, 60)])
+def test_similar_items_match_every_pair(spark, monkeypatch, tile, piece):
+    monkeypatch.setattr(similarity, "PIECE_RATINGS", piece)
+    rng = random.Random(8)
+    # One user rated everything; some ratings are repeated or changed.
+    rows = [(1, m, float(m % 5 + 1)) for m in range(30)]
+    rows += [(rng.randrange(2, 40), int(30 * rng.random() ** 2), float(rng.randrange(6))) for _ in range(300)]
+    rows += [*rows[:5], (77, 500, 3.0), (78, 501, 0.0)]
+    table = spark.createDataFrame(rows, "user_id int, movie_id int, rating double")
+    got = {(r["item"], r["rank"]): (r["similar_id"], r["similarity"])
+           for r in similarity.similar_items(table, 4, tile=tile).collect()}
+    expected = _similar(rows, 4)
+    assert got.keys() == expected.keys()
+    assert [s for _, s in map(got.get, sorted(got))] == pytest.approx([s for _, s in map(expected.get, sorted(got))], abs=2e-6)
+    assert sum(got[x][0] != expected[x][0] for x in got) <= 1
+    assert similarity.similar_items(table.limit(0)).collect() == []

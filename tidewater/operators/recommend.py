@@ -10,9 +10,10 @@ without materialising user-item pairs as rows.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.ranking import first_n
 from tidewater.session import ensure_checkpoint_dir
 
 
@@ -51,3 +52,21 @@ def recommend_all(model: ALSModel, k: int = 10, user_col: str = "user_id",
     user, over every rated item; already-rated items are not excluded and
     scores are not clipped."""
     return _flatten(model.recommendForAllUsers(k), user_col, item_col)
+
+
+def recommend_from_factors(spark: SparkSession, model_path: str, user_id: int, k: int = 10,
+                           user_col: str = "user_id", item_col: str = "movie_id") -> DataFrame:
+    """``user, rank, item, score``: the ``k`` best items for one user, from a saved model.
+
+    Only that user's factors and the items' are read. A user without factors
+    gets no rows.
+    """
+    mine = (spark.read.parquet(f"{model_path}/userFactors").where(F.col("id") == user_id)
+            .select("features").first())
+    factors = [float(x) for x in mine["features"]] if mine else []
+    score = F.aggregate(F.zip_with("features", F.array(*map(F.lit, factors)), lambda a, b: a * b),
+                        F.lit(0.0), lambda total, x: total + x)
+    items = spark.read.parquet(f"{model_path}/itemFactors").where(F.lit(mine is not None))
+    best = first_n(items.select(F.col("id").alias(item_col), score.alias("score")), k,
+                   [F.desc("score"), F.col(item_col).asc()])
+    return best.select(F.lit(user_id).cast("int").alias(user_col), "rank", item_col, "score")

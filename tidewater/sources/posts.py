@@ -55,6 +55,16 @@ def parse_wire_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .select(*others, *[F.get(fields, i).alias(n) for i, n in enumerate(WIRE_FIELDS)]))
 
 
+def written_at(date: Column | str) -> Column:
+    """When a post was written, from a date like ``Tue Sep 01 00:00:03 +0000 2026``.
+
+    The offset counts and the weekday is ignored; any other text gives NULL.
+    """
+    date = F.col(date) if isinstance(date, str) else date
+    time = F.regexp_extract(date, r"^[A-Za-z]{3} ([A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4})$", 1)
+    return F.try_to_timestamp(time, F.lit("MMM dd HH:mm:ss Z yyyy"))
+
+
 @dataclass
 class ParsedFeed:
     posts: DataFrame        # POST_COLUMNS
@@ -69,9 +79,11 @@ def parse_post_json(payloads: DataFrame, payload_col: str = "payload") -> Parsed
     ``text`` prefers ``full_text``; missing ``created_at`` or screen name
     gives ''; hashtags default to []; lon/lat come from the point, if any.
     """
-    # As the only item of an array, a payload with anything behind its object doesn't parse.
+    # The parser ignores what follows a closed bracket. Text behind the object can
+    # close an array around it or an object around it, but not both.
     items = F.from_json(F.concat(F.lit("["), payload_col, F.lit("]")), T.ArrayType(POST_JSON_SCHEMA))
-    parsed = payloads.withColumn("_j", F.when(F.size(items) == 1, F.get(items, 0)))
+    inside = F.from_json(F.concat(F.lit('{"post":'), payload_col, F.lit("}")), "post struct<id: string>")
+    parsed = payloads.withColumn("_j", F.when((F.size(items) == 1) & inside["post"].isNotNull(), F.get(items, 0)))
     text = F.coalesce(*[F.when(F.schema_of_variant(name) == "STRING", F.col(name).cast("string"))
                         for name in ("_j.full_text", "_j.text")])
     valid = F.col("_j").isNotNull() & F.col("_j.id").isNotNull() & text.isNotNull()

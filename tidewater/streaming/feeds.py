@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.classifier import score_posts
+from tidewater.operators.keyed import write_version
 from tidewater.sources.posts import (parse_post_json, parse_wire_lines, relay_filter,
                                      relay_query_text, to_wire_line)
 from tidewater.streaming import store
@@ -27,7 +28,9 @@ DEFAULT_TRACK = ["heatwave", "ferry"]
 DEFAULT_LANG = "en"
 DEFAULT_BOX = (-130.0, -20.0, 100.0, 50.0)
 THRESHOLD = 0.7
-STORE_ORDER = ["received_at", store.BATCH_COL]
+PREDICTION_COLUMNS = ["_id", "date", "query", "user", "tweet", "polarity", "probability"]
+#: The copy received last wins, and of those received together the line that sorts last.
+STORE_ORDER = ["received_at", "line", store.BATCH_COL]
 
 
 def read_stream(spark: SparkSession, path: str, schema: str | None = None,
@@ -61,15 +64,15 @@ def relay_lines(payloads: DataFrame, track: list[str] = DEFAULT_TRACK, lang: str
 def score_wire_lines(lines: DataFrame, model: PipelineModel,
                      threshold: float = THRESHOLD) -> DataFrame:
     """Wire lines -> store rows ``_id, date, query, user, tweet, polarity,
-    probability, received_at`` plus ``quarantined`` (no tweet id)."""
-    parsed = parse_wire_lines(lines)
+    probability, received_at, line`` plus ``quarantined`` (no tweet id)."""
+    parsed = parse_wire_lines(lines.withColumn("_line", F.col("line")))
     has_id = F.coalesce(F.col("tweet_id") != "", F.lit(False))
     scored = score_posts(model, parsed, threshold)
     return scored.select(
         F.col("tweet_id").alias("_id"), "date", "query", "user", "tweet",
         F.col("label_predicted").cast("int").alias("polarity"),
         F.col("probability").cast("float").alias("probability"),
-        "received_at", (~has_id).alias("quarantined"))
+        "received_at", F.col("_line").alias("line"), (~has_id).alias("quarantined"))
 
 
 def _store_writer(store_root: str, quarantine_root: str, writer: str):
@@ -117,7 +120,12 @@ def start_relay(payloads: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_store(spark: SparkSession, out_root: str) -> DataFrame:
-    """The prediction store after streaming: newest row per ``_id`` by
-    ``received_at`` (then batch), without the ordering column."""
-    latest = store.read_latest(spark, f"{out_root}/store", STORE_ORDER)
-    return latest.select("_id", "date", "query", "user", "tweet", "polarity", "probability")
+    """The prediction store after streaming: the winning row per ``_id``,
+    without the ordering columns."""
+    return store.read_latest(spark, f"{out_root}/store", STORE_ORDER).select(*PREDICTION_COLUMNS)
+
+
+def write_snapshot(spark: SparkSession, out_root: str) -> str:
+    """Writes the store, one row per ``_id``, as a new version under
+    ``out_root/snapshots``; returns its path. Earlier versions stay as they are."""
+    return write_version(read_store(spark, out_root), f"{out_root}/snapshots")
