@@ -155,3 +155,28 @@ def test_majority_vote_counts_tree_votes(spark):
         preds = [t.predict(row["features"]) for t in trees]
         counts = [preds.count(float(c)) for c in range(forest.numClasses)]
         assert row["vote"] == float(counts.index(max(counts)))
+
+
+def test_keyword_searches_share_a_lasting_store(spark, sf0001, tmp_path):
+    out = str(tmp_path / "store")
+    both = sentiment.keyword_search_store(spark, sf0001, store_dir=out).collect()
+    alone = {k: {r["_id"] for r in sentiment.search_and_score(spark, sf0001, k).collect()} for k in ("heatwave", "rain")}
+    assert {r["_id"] for r in both} == alone["heatwave"] | alone["rain"] and len(both) == len({r["_id"] for r in both})
+    assert all(r["query"] == ("rain" if r["_id"] in alone["rain"] else "heatwave") for r in both)
+    again = sentiment.keyword_search_store(spark, sf0001, ("rain",), out).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, both))
+
+
+def test_saved_presence_model_scores_without_a_new_fit(spark, sf0001):
+    path = f"{bayes_jobs.fit_presence_model(spark, sf0001)}/model"
+    scores = bayes_jobs.saved_presence_model_scores(spark, sf0001, path).collect()
+    assert len(scores) == spark.read.parquet(f"{sf0001}/eval_posts.parquet").count()
+    assert all((r["label_predicted"] == 2) == (r["probability"] < 0.7) for r in scores)
+    assert sorted(map(str, scores)) == sorted(map(str, bayes_jobs.saved_presence_model_scores(spark, sf0001, path).collect()))
+
+
+def test_contacts_are_shown_without_the_fields_left_out(spark, sf0001):
+    from tidewater.plans import contacts
+    shown = contacts.find_contacts_without_address(spark, sf0001)
+    stored = spark.read.parquet(f"{sf0001}/contacts.parquet")
+    assert shown.columns == [c for c in stored.columns if c != "address"] and shown.count() == stored.count()

@@ -49,8 +49,7 @@ def test_sample_exact_prefix_law(spark):
 def test_split_exact_keeps_ids_apart(spark):
     df = _rows(spark)
     ties = [F.col("polarity").asc_nulls_first(), F.col("tweet").asc_nulls_first()]
-    ranked = sampling.sample_exact(df, None, "tweet_id", "0", ties)
-    split = sampling.split_exact(ranked, 0.5, "tweet_id")
+    split = sampling.split_exact(df, 0.5, "tweet_id", "0", ties)
     assert split.where("is_test").count() == 1000
     test_ids = {r[0] for r in split.where("is_test").select("tweet_id").collect()}
     train_ids = {r[0] for r in split.where("not is_test").select("tweet_id").collect()}
@@ -88,3 +87,24 @@ def test_empty_inputs(spark):
     idf, _ = feat.tfidf_vocabulary(terms, "terms", 10)
     weighted = feat.tfidf_weights(terms, idf).select("terms", "weights").collect()
     assert idf == {} and all(r["terms"] == [] and r["weights"] == [] for r in weighted)
+
+
+def test_split_exact_is_the_start_of_the_ranking(spark):
+    # The last id holds many rows, so most cuts near it fall between its rows.
+    df = _rows(spark, 300).union(spark.createDataFrame([(999, i % 3, f"t{i}") for i in range(100)],
+                                                       "tweet_id long, polarity int, tweet string"))
+    ties = [F.col("polarity").asc_nulls_first(), F.col("tweet").asc_nulls_first()]
+    ranked = sorted(sampling.sample_exact(df, None, "tweet_id", "5", ties).collect(), key=lambda r: r["rank"])
+    for fraction in (0.0, 0.1, 0.33, 0.5, 0.8, 1.0):
+        n = round(fraction * 400)
+        ids = {r["tweet_id"] for r in ranked[:n]}
+        expected = [(*r[:3], i < n) for i, r in enumerate(ranked) if i < n or r["tweet_id"] not in ids]
+        assert _set(sampling.split_exact(df.repartition(3), fraction, "tweet_id", "5", ties)) == sorted(expected)
+
+
+def test_equal_rows_are_drawn_one_by_one(spark):
+    df = spark.createDataFrame([(1, None, "same")] * 4000, "tweet_id long, polarity int, tweet string")
+    split = sampling.split_random(df, 0.3, 1)
+    assert split.count() == 4000
+    assert 0 < abs(split.where("is_test").count() - 1200) < 4 * (0.21 * 4000) ** 0.5
+    assert abs(sampling.sample_about(df.repartition(7), 500, 1).count() - 500) < 4 * 500 ** 0.5

@@ -4,8 +4,9 @@ Spark's ``sample`` and ``randomSplit`` depend on how rows are partitioned, so
 the same seed can pick different rows after a repartition. Here every
 decision is a function of the row and the seed only:
 
-* Bernoulli choices compare a 64-bit hash of (salt, seed, row) with the
-  fraction; map-only, no shuffle.
+* Bernoulli choices compare a 64-bit hash of (salt, seed, row, copy) with the
+  fraction. Equal rows are told apart by a copy number, so each is drawn on
+  its own.
 * Exact samples rank rows by the MD5 of ``seed:key``. Rows are first counted
   per 16-bit hash prefix (65,536 counts reach the driver), whole buckets
   below the cut are taken, and only the kept buckets are sorted and numbered,
@@ -28,6 +29,18 @@ def uniform(salt: str, seed: str | int, cols: list[str]) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_UNIT)
 
 
+def _drawn(df: DataFrame, salt: str, seed: str | int, fraction: float) -> DataFrame:
+    """``df`` with ``_drawn``: true for each row with probability ``fraction``, equal rows independently.
+
+    Equal rows are counted first, combined inside each task, and only then
+    multiplied again, so a row with very many copies is one row of the shuffle.
+    """
+    counts = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    copies = counts.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return (copies.withColumn("_drawn", uniform(salt, seed, [*df.columns, "_copy"]) < F.lit(float(fraction)))
+            .select(*df.columns, "_drawn"))
+
+
 def sample_about(df: DataFrame, n: int, seed: str | int = 0) -> DataFrame:
     """About ``n`` rows, each kept with probability ``min(1, n / rows)``;
     ``n = 0`` keeps every row."""
@@ -37,14 +50,13 @@ def sample_about(df: DataFrame, n: int, seed: str | int = 0) -> DataFrame:
     fraction = min(1.0, n / rows) if rows else 1.0
     if fraction >= 1.0:
         return df
-    return df.where(uniform("sample", seed, df.columns) < F.lit(fraction))
+    return _drawn(df, "sample", seed, fraction).where("_drawn").drop("_drawn")
 
 
 def split_random(df: DataFrame, test_fraction: float = 0.3, seed: str | int = 0,
                  flag: str = "is_test") -> DataFrame:
     """Every row once, with ``is_test`` true with probability ``test_fraction``."""
-    cols = [c for c in df.columns if c != flag]
-    return df.withColumn(flag, uniform("split", seed, cols) < F.lit(float(test_fraction)))
+    return _drawn(df.drop(flag), "split", seed, test_fraction).withColumnRenamed("_drawn", flag)
 
 
 def hash_rank_key(seed: str, key: str) -> Column:
@@ -78,15 +90,39 @@ def sample_exact(df: DataFrame, n: int | None, key: str, seed: str = "0",
     return ranked.drop("_h", "_b")
 
 
-def split_exact(ranked: DataFrame, test_fraction: float, key: str, rank_col: str = "rank",
-                flag: str = "is_test") -> DataFrame:
-    """A fixed-size test part: the first ``round(test_fraction * rows)`` ranked
-    rows (halves to even). Training is every row whose key is in no test row;
-    a non-chosen row sharing a test row's key is in neither part."""
-    rows = ranked.count()
-    n_test = round(test_fraction * rows)
-    test = ranked.where(F.col(rank_col) <= F.lit(n_test))
-    train = ranked.where(F.col(rank_col) > F.lit(n_test)).join(
-        test.select(key).distinct(), key, "left_anti")
-    return (test.withColumn(flag, F.lit(True))
-            .unionByName(train.withColumn(flag, F.lit(False))))
+def _cut_hash(hashed: DataFrame, n: int) -> tuple[str, int]:
+    """The hash at which the first ``n`` rows end, and how many of its rows are among them.
+
+    Rows are counted by the next four digits of their hash, twice, and then by
+    the whole hash within the one bucket that holds the cut.
+    """
+    prefix, before = "", 0
+    for digits in (4, 8, 32):
+        bucket = hashed.where(F.col("_h").startswith(prefix)).groupBy(F.substring("_h", 1, digits).alias("b"))
+        for row in sorted(bucket.count().collect(), key=lambda r: r["b"]):
+            if before + row["count"] >= n:
+                prefix = row["b"]
+                break
+            before += row["count"]
+    return prefix, n - before
+
+
+def split_exact(df: DataFrame, test_fraction: float, key: str, seed: str = "0",
+                tie_breakers: list[Column] | None = None, flag: str = "is_test") -> DataFrame:
+    """A test part of fixed size: the first ``round(test_fraction * rows)`` rows
+    (halves to even) in the order of ``sample_exact``.
+
+    Training is every row whose key is in no test row; a row that isn't chosen
+    but shares a test row's key is in neither part. Rows with one key share a
+    hash, so only the rows at the cut's own hash are ranked; all others are
+    placed by comparing hashes, without a sort or a join. Keys are never null.
+    """
+    hashed = df.withColumn("_h", hash_rank_key(seed, key))
+    n = round(test_fraction * df.count())
+    if n <= 0:
+        return df.withColumn(flag, F.lit(False))
+    cut, taken = _cut_hash(hashed.select("_h"), n)
+    apart = hashed.where(F.col("_h") != cut).withColumn(flag, F.col("_h") < cut)
+    at_cut = global_rank(hashed.where(F.col("_h") == cut), list(tie_breakers or [F.lit(0)]), "_rank")
+    chosen = at_cut.where(F.col("_rank") <= taken).withColumn(flag, F.lit(True))
+    return apart.unionByName(chosen.drop("_rank")).drop("_h")

@@ -194,32 +194,52 @@ def random_forest_sentiment(spark: SparkSession, tables_dir: str, trees: int = 2
                                   f"{run_dir(spark, 'random-forest')}/model")
 
 
-def train_presence_model(spark: SparkSession, tables_dir: str, sample_size: int | None = None,
-                         test_fraction: float = 0.5, seed: str = "0") -> DataFrame:
+def fit_presence_model(spark: SparkSession, tables_dir: str, sample_size: int | None = None,
+                       test_fraction: float = 0.5, seed: str = "0") -> str:
     """Exact sample and split, Bernoulli NB on word presence over the training
-    vocabulary (tokens keep the case of fused placeholders), accuracy on the
-    test part. Writes the confusion matrix, report, accuracy and model."""
+    vocabulary (tokens keep the case of fused placeholders).
+
+    Writes the model, and for the test part the predictions, confusion matrix,
+    report and accuracy; returns the folder with all of them.
+    """
     ties = [F.col("polarity").asc_nulls_first(), F.col("tweet").asc_nulls_first()]
-    ranked = sampling.sample_exact(posts(spark, tables_dir), sample_size, "tweet_id", seed, ties)
-    split = sampling.split_exact(ranked, test_fraction, "tweet_id")
+    rows = posts(spark, tables_dir)
+    if sample_size is not None:
+        rows = sampling.sample_exact(rows, sample_size, "tweet_id", seed, ties).drop("rank")
+    split = sampling.split_exact(rows, test_fraction, "tweet_id", seed, ties)
     tokens = feat.with_tokens(split, lower_result=False)
-    train = tokens.where(~F.col("is_test"))
-    test = tokens.where(F.col("is_test"))
-    model = bayes.fit_bernoulli(train)
-    scored = bayes.score(model, test, "presence", "tokens", ["tweet_id", "polarity"])
-    predicted = bayes.with_posterior(scored, model.classes, None)
     root = run_dir(spark, "presence-model")
-    predicted = predicted.select("tweet_id", "polarity", "predicted")
-    predicted.write.parquet(f"{root}/test_predictions")
+    bayes.save_model(bayes.fit_bernoulli(tokens.where(~F.col("is_test"))), f"{root}/model")
+    model = bayes.load_model(spark, f"{root}/model")
+    scored = bayes.score(model, tokens.where(F.col("is_test")), "presence", "tokens", ["tweet_id", "polarity"])
+    bayes.with_posterior(scored, model.classes, None).select("tweet_id", "polarity", "predicted") \
+        .write.parquet(f"{root}/test_predictions")
     stored = spark.read.parquet(f"{root}/test_predictions")
     cm = metrics.confusion_matrix(stored, "polarity", "predicted")
     cm.write.json(f"{root}/confusion_matrix")
     metrics.classification_report(cm).write.json(f"{root}/classification_report")
-    result = metrics.accuracy(stored, "polarity", "predicted")
-    result.write.json(f"{root}/accuracy")
-    model.coefficients.write.parquet(f"{root}/model/coefficients")
-    spark.createDataFrame(list(zip(model.classes, model.base)), "polarity int, base double") \
-        .write.parquet(f"{root}/model/classes")
-    return spark.read.json(f"{root}/accuracy").select(
-        F.col("total").cast("long"), F.col("correct").cast("long"),
-        F.col("accuracy").cast("double"))
+    metrics.accuracy(stored, "polarity", "predicted").write.json(f"{root}/accuracy")
+    return root
+
+
+def train_presence_model(spark: SparkSession, tables_dir: str, sample_size: int | None = None,
+                         test_fraction: float = 0.5, seed: str = "0") -> DataFrame:
+    """Trains and saves the word-presence model; returns its accuracy on the test part."""
+    root = fit_presence_model(spark, tables_dir, sample_size, test_fraction, seed)
+    return spark.read.schema("total long, correct long, accuracy double").json(f"{root}/accuracy")
+
+
+def saved_presence_model_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                                threshold: float = THRESHOLD) -> DataFrame:
+    """The evaluation posts scored by the word-presence model saved at ``model_path``.
+
+    Without a path the model is trained and saved first. Absent words count as
+    evidence; below ``threshold`` the prediction is neutral.
+    """
+    path = model_path or f"{fit_presence_model(spark, tables_dir)}/model"
+    model = bayes.load_model(spark, path)
+    kept = ["tweet_id", "label", "created_at", "query", "screen_name", "tweet"]
+    scored = bayes.score(model, _eval_rows(spark, tables_dir, lower_result=False), "presence", "tokens", kept)
+    return bayes.with_posterior(scored, model.classes, threshold).select(
+        "tweet_id", "label", F.col("created_at").alias("date"), "query", F.col("screen_name").alias("user"),
+        "tweet", "label_predicted", "probability")

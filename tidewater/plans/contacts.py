@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import keyed
 from tidewater.operators.ranking import first_n
-from tidewater.operators.relational import regex_match, where_equal, where_greater
+from tidewater.operators.relational import exclude, regex_match, where_equal, where_greater
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
@@ -43,6 +43,12 @@ def find_contacts_regex(spark: SparkSession, tables_dir: str,
     return contacts.where(regex_match("address", pattern)).select("_id", "name", "address")
 
 
+def find_contacts_without_address(spark: SparkSession, tables_dir: str,
+                                  left_out: tuple[str, ...] = ("address",)) -> DataFrame:
+    """Every contact with all of its fields but ``left_out``, later fields included."""
+    return exclude(read_table(spark, tables_dir, "contacts"), list(left_out))
+
+
 def find_contacts_by_name(spark: SparkSession, tables_dir: str,
                           name: str | None = None) -> DataFrame:
     """``_id, address`` of contacts with exactly this name.

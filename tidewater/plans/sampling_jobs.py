@@ -45,8 +45,7 @@ def split_random(spark: SparkSession, tables_dir: str, test_fraction: float = 0.
 def split_exact(spark: SparkSession, tables_dir: str, test_fraction: float = 0.5,
                 seed: str = "0") -> DataFrame:
     """A fixed-size test part of the md5 ranking; training is every other tweet id."""
-    ranked = sampling.sample_exact(_posts(spark, tables_dir), None, "tweet_id", seed, ties())
-    return sampling.split_exact(ranked, test_fraction, "tweet_id").select(*POST_COLUMNS, "is_test")
+    return sampling.split_exact(_posts(spark, tables_dir), test_fraction, "tweet_id", seed, ties())
 
 
 def posts_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

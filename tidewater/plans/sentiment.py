@@ -210,3 +210,16 @@ def search_and_score(spark: SparkSession, tables_dir: str, keyword: str = "heatw
         # Two runs within the same second: keep both exports apart.
         write_csv(mine, f"{root}/export_{batch_id}", stamped=True)
     return mine
+
+
+def keyword_search_store(spark: SparkSession, tables_dir: str, keywords: tuple[str, ...] = ("heatwave", "rain"),
+                         store_dir: str | None = None) -> DataFrame:
+    """Searches the feed for each keyword in a run of its own; returns the store they share.
+
+    ``store_dir`` keeps the predictions and the exports between calls; without
+    it the store starts empty. A post found again is replaced whole.
+    """
+    root = store_dir or run_dir(spark, "keyword-search")
+    for keyword in keywords:
+        search_and_score(spark, tables_dir, keyword, out_dir=root)
+    return store.read_latest(spark, f"{root}/predictions")
