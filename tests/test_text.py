@@ -114,3 +114,14 @@ def test_character_references_match_html_unescape(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(decode_entities("t")).collect()]
     assert got == [html.unescape(t) for t in texts]
+
+
+def test_every_named_entity_is_decoded_as_html_does(spark):
+    from html import unescape
+    from html.entities import html5
+    from tidewater.functions.text import decode_entities
+    texts = [f"a &{name} b &amp;{name}" for name in html5 if name.endswith(";")]
+    texts += ["&Eacute;t&eacute; &amp;eacute; &#233;", "&nosuchname; &amp; x;", "&eacute"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decode_entities("t").alias("d")).collect()
+    expected = {t: unescape(t) for t in texts[:-2]} | {texts[-2]: "&nosuchname; & x;", texts[-1]: "&eacute"}
+    assert {r["t"]: r["d"] for r in rows} == expected

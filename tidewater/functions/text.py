@@ -29,6 +29,7 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ ASCII_PUNCTUATION = string.punctuation
 URL_TOKEN = "URL"
 MENTION_TOKEN = "USERTAGGING"
 
-# Named HTML entities decoded in step 1 (the ones common in posts), together
-# with numeric character references.
+# The named HTML entities common in posts. Text with these alone is decoded by
+# plain replacement; any other reference sends it through the full table.
 HTML_ENTITIES = [
     ("&quot;", '"'), ("&QUOT;", '"'), ("&apos;", "'"),
     ("&lt;", "<"), ("&LT;", "<"), ("&gt;", ">"), ("&GT;", ">"),
@@ -62,7 +63,7 @@ HTML_ENTITIES = [
     ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&ldquo;", "“"), ("&rdquo;", "”"),
     ("&laquo;", "«"), ("&raquo;", "»"), ("&middot;", "·"), ("&bull;", "•"),
     ("&deg;", "°"), ("&euro;", "€"), ("&pound;", "£"),
-    ("&amp;", "&"), ("&AMP;", "&"),
+    ("&amp;", "&"),
 ]
 
 SCRIPT_ELEMENT = r"(?is)<script(?:[\s/][^>]*)?>.*?(?:</script[^>]*>|\z)"
@@ -130,10 +131,10 @@ def _cp1252_controls() -> list[str]:
     return out
 
 
-# A numeric character reference (decimal or hexadecimal, ';' optional) or one
-# of the named entities above.
-ENTITY_REFERENCE = ("&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|"
-                    + "|".join(re.escape(name[1:]) for name, _ in HTML_ENTITIES) + ")")
+# A numeric character reference (decimal or hexadecimal, ';' optional) or a
+# name with its ';'.
+ENTITY_REFERENCE = "&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;)"
+UNCOMMON_REFERENCE = f"&#|&(?!(?:{'|'.join(name[1:] for name, _ in HTML_ENTITIES)}))[A-Za-z][A-Za-z0-9]*;"
 
 
 def _utf8_char(code: Column) -> Column:
@@ -185,21 +186,28 @@ def _decode_named(c: Column) -> Column:
 def decode_entities(c: Column | str) -> Column:
     """Decodes character references as one left-to-right pass would.
 
-    Numeric references and the named entities above are replaced by the text
-    they stand for; what a reference produces is never decoded again, so
-    '&amp;lt;' gives '&lt;' (the same as decoding '&amp;' last). Text without
-    a numeric reference takes the plain-replacement path.
+    Numeric references and all names that HTML defines are replaced by the text
+    they stand for, if the name ends with ';'; other names stay. What a
+    reference produces is never decoded again, so '&amp;lt;' gives '&lt;' (the
+    same as decoding '&amp;' last). Text with common names alone takes the
+    plain-replacement path.
     """
     c = _col(c)
-    return F.when(c.contains("&#"), _decode_single_pass(c)).otherwise(_decode_named(c))
+    return F.when(c.rlike(UNCOMMON_REFERENCE), _decode_single_pass(c)).otherwise(_decode_named(c))
+
+
+def _entity_table() -> Column:
+    """Names with their '&' and ';', and the text each stands for, as one constant map."""
+    pairs = (f"&{name}\x02{text}" for name, text in html5.items() if name.endswith(";"))
+    return F.str_to_map(F.lit("\x01".join(pairs)), F.lit("\x01"), F.lit("\x02"))
 
 
 def _decode_single_pass(c: Column) -> Column:
-    named = F.create_map(*[x for name, text in HTML_ENTITIES for x in (F.lit(name), F.lit(text))])
+    named = _entity_table()
     parts = F.split(c, ENTITY_REFERENCE, -1)
     refs = F.regexp_extract_all(c, F.lit(ENTITY_REFERENCE), 0)
     decoded = F.transform(refs, lambda r: F.when(r.startswith("&#"), _numeric_reference(r))
-                          .otherwise(F.element_at(named, r)))
+                          .otherwise(F.coalesce(F.element_at(named, r), r)))
     joined = F.aggregate(F.sequence(F.lit(1), F.size(refs)), F.element_at(parts, 1),
                          lambda acc, i: F.concat(acc, F.element_at(decoded, i),
                                                  F.element_at(parts, i + 1)))
@@ -341,7 +349,6 @@ def split_fields(c: Column | str, sep: str, names: list[str], limit: int = -1) -
     Missing fields are NULL (no error on short lines); with ``limit`` the
     last field keeps any further separators.
     """
-    import re
     parts = F.split(_col(c), re.escape(sep), limit)
     return [F.get(parts, i).alias(n) for i, n in enumerate(names)]
 
