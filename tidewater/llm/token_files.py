@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,64 +23,133 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tidewater.llm.words import find_words, span_hashes, text_groups
+from tidewater.llm.words import WHITE_SPACE, Texts, Words, span_hashes, text_groups
 from tidewater.session import run_dir
 from tidewater.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 2
 BLOCK_IDS = 3_000_000
-ROUNDS = 6
-RULES_PER_ROUND = 4096
 #: Times a pair must occur in a block to get a rule.
 LEAST_COUNT = 16
-#: Distinct words a worker remembers.
+#: Distinct pieces of words a worker remembers.
 REMEMBERED = 2_000_000
+#: What the tokenizer's last token of a word ends with.
+WORD_END = "</w>"
+OTHER, SPACE, LETTER, SYMBOL, APOSTROPHE = range(5)
+#: Kind of each byte; those of other than ASCII characters are OTHER.
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[:128] = [SPACE if WHITE_SPACE[i] else LETTER if chr(i).isalpha() else APOSTROPHE if chr(i) == "'" else SYMBOL
+               for i in range(128)]
 BLOCK = ("shard int, block int, n_ids long, keys array<long>, bounds binary, symbols binary, "
          "rules binary, lengths binary, first_symbol int")
 
 
-class Words:
-    """Token ids of words, each encoded once. White space always parts tokens here."""
+def find_pieces(texts: Texts) -> Words:
+    """The words of each text, also parted where an ASCII letter meets another ASCII character.
+
+    The tokenizer parts words there itself, but for an apostrophe before a letter.
+    """
+    kind = KINDS[texts.data]
+    before, after = kind[:-1], kind[1:]
+    parted = ((before == LETTER) & ((after == SYMBOL) | (after == APOSTROPHE))
+              | (before == SYMBOL) & (after == LETTER))
+    inside = np.zeros(len(kind) + 2, bool)
+    inside[1:-1] = kind != SPACE
+    edge = np.zeros(len(kind) + 1, bool)
+    edge[1:-1] = parted
+    edge[texts.offsets] = True
+    starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
+    ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
+    return Words(starts, ends, np.searchsorted(starts, texts.offsets))
+
+
+def _word_ends(piece: str) -> int:
+    """How many words the tokenizer makes of a piece; 0 if that takes a closer look.
+
+    A run of letters is one word, every digit is one. Beyond Latin letters up to
+    U+012F, scripts and cases have rules of their own.
+    """
+    if piece.isalpha():
+        return int(piece.isascii() or max(piece) < "\u0130")
+    return len(piece) if piece.isascii() and piece.isdigit() else 0
+
+
+class Encoder:
+    """Token ids of pieces of words, each encoded once."""
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self.closes = np.zeros(self.vocabulary, bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        # For letters and digits, lower case and the word ends are all that the first steps add.
+        self.simple = Tokenizer.from_str(model)
+        self.simple.normalizer = None
+        self.simple.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self._forget()
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.at, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.flat = np.zeros(0, np.int64)
-
-    def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
+        self.flat = np.zeros(0, np.int32)
+
+    @staticmethod
+    def _tokens(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all strings, and how many each has."""
+        found = [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(found), np.int32),
+                np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _learn(self, hashes: np.ndarray, strings: list[str]) -> None:
+        """Encodes new pieces, many at once where it is known how many word ends each one has."""
+        ends = np.fromiter(map(_word_ends, strings), np.int64, len(strings))
+        known = [strings[i] if ends[i] == 1 else " ".join(strings[i]) for i in np.flatnonzero(ends).tolist()]
+        ids, _ = self._tokens(self.simple, [" ".join(known[i:i + 256]).lower()
+                                            for i in range(0, len(known), 256)])
+        last = np.flatnonzero(self.closes[ids])[np.cumsum(ends[ends > 0]) - 1]
+        others, sizes = self._tokens(self.tokenizer, [strings[i] for i in np.flatnonzero(ends == 0).tolist()])
+        size = np.zeros(len(strings), np.int64)
+        size[ends > 0] = np.diff(last, prepend=-1)
+        size[ends == 0] = sizes
+        at = np.zeros(len(strings), np.int64)
+        at[ends > 0] = last + 1 - size[ends > 0]
+        at[ends == 0] = len(ids) + np.cumsum(sizes) - sizes
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.at = np.insert(self.at, place, len(self.flat) + at)
+        self.size = np.insert(self.size, place, size)
+        self.flat = np.concatenate([self.flat, ids, others])
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts, an end id behind each, and where each text begins."""
-        words = find_words(texts)
-        hashes = span_hashes(texts.data, words.starts, words.ends)
-        new, where, which = np.unique(hashes, return_index=True, return_inverse=True)
+        pieces = find_pieces(texts)
+        distinct = pa.array(span_hashes(texts.data, pieces.starts, pieces.ends)).dictionary_encode()
+        which, hashes = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
+        # Hashes are numbered as they first occur; they are looked up in ascending order.
+        where = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
+        order = np.argsort(hashes)
+        hashes, where = hashes[order], where[order]
         if len(self.known) > REMEMBERED:
             self._forget()
-        place = np.searchsorted(self.known, new)
-        fresh = (np.append(self.known, 0)[place] != new) | (place == len(self.known))
-        data, where, place = texts.data.tobytes(), where[fresh], place[fresh]
-        strings = [data[a:b].decode() for a, b in zip(words.starts[where].tolist(),
-                                                      words.ends[where].tolist(), strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        sizes = np.array([len(ids) for ids in found], np.int64)
-        self.known = np.insert(self.known, place, new[fresh])
-        self.at = np.insert(self.at, place, len(self.flat) + np.cumsum(sizes) - sizes)
-        self.size = np.insert(self.size, place, sizes)
-        self.flat = np.concatenate([self.flat, np.array([i for ids in found for i in ids], np.int64)])
-
-        slots = np.searchsorted(self.known, new)[which]
-        size, at = self.size[slots], self.at[slots]
+        place = np.searchsorted(self.known, hashes)
+        fresh = (np.append(self.known, 0)[place] != hashes) | (place == len(self.known))
+        if fresh.any():
+            data = texts.data.tobytes()
+            self._learn(hashes[fresh], [data[a:b].decode() for a, b in zip(
+                pieces.starts[where[fresh]].tolist(), pieces.ends[where[fresh]].tolist(), strict=True)])
+        slots = np.empty(len(hashes), np.int64)
+        slots[order] = np.searchsorted(self.known, hashes)
+        size, at = self.size[slots][which], self.at[slots][which]
         total = np.concatenate([[0], np.cumsum(size)])
         ids = self.flat[np.arange(total[-1]) + np.repeat(at - total[:-1], size)]
-        bounds = total[words.bounds]
+        bounds = total[pieces.bounds]
         return np.insert(ids, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
@@ -93,68 +163,152 @@ class Grammar(NamedTuple):
     first_symbol: int
 
 
+class _Pairs(NamedTuple):
+    """Neighbours that may still get a rule: ``size`` places from ``start`` on hold the pair
+    ``code``, or did once; at most ``count`` of them still do."""
+
+    code: np.ndarray
+    count: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+
+def _choose(pairs: _Pairs, level: int) -> np.ndarray:
+    """Pairs of ``level`` places and more that can be replaced together, frequent ones first.
+
+    No symbol ends one of them and begins another, so their places don't overlap.
+    """
+    rows = np.flatnonzero(pairs.count >= level)
+    rows = rows[np.lexsort((pairs.code[rows], -pairs.count[rows]))]
+    begins, ends, chosen = set(), set(), []
+    codes = pairs.code[rows]
+    for row, a, b in zip(rows.tolist(), (codes >> 32).tolist(), (codes & 0xFFFFFFFF).tolist(), strict=True):
+        if a not in ends and b not in begins:
+            begins.add(a)
+            ends.add(b)
+            chosen.append(row)
+    return np.array(chosen)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + size - 1`` of each range, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Grammar, np.ndarray]:
-    """The grammar of ``ids`` and the bounds of the same stretches among its symbols."""
-    rules, lengths = np.zeros((0, 2), np.int64), np.ones(0, np.int64)
-    for _ in range(ROUNDS):
-        if len(ids) < 2:
-            break
-        codes = ids[:-1] << 32 | ids[1:]
-        pairs, counts = np.unique(codes[(ids[:-1] != END) & (ids[1:] != END)],
-                                  return_counts=True)
-        top = np.flatnonzero(counts >= LEAST_COUNT)
-        top = top[np.lexsort((pairs[top], -counts[top]))][:4 * RULES_PER_ROUND]
-        # No symbol may end one pair and begin another: such pairs would overlap.
-        begins, ends, chosen = set(), set(), []
-        for code in pairs[top].tolist():
-            a, b = code >> 32, code & 0xFFFFFFFF
-            if a != b and a not in ends and b not in begins and len(chosen) < RULES_PER_ROUND:
-                begins.add(a)
-                ends.add(b)
-                chosen.append(code)
-        if not chosen:
-            break
-        chosen = np.sort(np.array(chosen))
-        begin, end = np.zeros((2, first_symbol + len(rules)), bool)
-        begin[list(begins)] = end[list(ends)] = True
-        at = np.flatnonzero(begin[ids[:-1]] & end[ids[1:]])
-        slot = np.minimum(np.searchsorted(chosen, codes[at]), len(chosen) - 1)
-        found = chosen[slot] == codes[at]
-        at, slot = at[found], slot[found]
-        ids = ids.copy()
-        ids[at] = first_symbol + len(rules) + slot
-        ids = np.delete(ids, at + 1)
-        bounds = bounds - np.searchsorted(at, bounds)
-        both = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
-        size = np.where(both < first_symbol, 1, np.append(lengths, 1)[
-            np.clip(both - first_symbol, 0, len(lengths))]).sum(axis=1)
-        rules, lengths = np.concatenate([rules, both]), np.concatenate([lengths, size])
-    return Grammar(ids, rules, lengths, first_symbol), bounds
+    """The grammar of ``ids`` and the bounds of the same stretches among its symbols.
+
+    Goes on until no pair has ``LEAST_COUNT`` places. All pairs are counted once;
+    afterwards only those beside a new symbol are, so the work grows with the
+    number of replacements. As one half of a pair is always the newest symbol
+    in it, a pair never gains places later.
+    """
+    # Symbols with an end id on both sides; each knows its neighbours, replaced ones are -1.
+    symbols = np.concatenate([[END], ids, [END]], dtype=np.int32)
+    following = np.arange(1, len(symbols) + 1, dtype=np.int32)
+    previous = np.arange(-1, len(symbols) - 1, dtype=np.int32)
+    places = np.empty(3 * len(symbols), np.int32)
+    used = 0
+    rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(first_symbol, np.int64)
+
+    def count(at: np.ndarray) -> _Pairs:
+        nonlocal used
+        a, b = symbols[at], symbols[following[at]]
+        inner = (a != END) & (b != END)
+        at, a, b = at[inner], a[inner].astype(np.int64), b[inner]
+        half, whole = len(lengths).bit_length(), len(symbols).bit_length()
+        if 2 * half + whole < 64:
+            # Pair and place fit into one number, which sorts several times faster.
+            packed = np.sort((a << half | b) << whole | at)
+            at = packed & (1 << whole) - 1
+            packed >>= whole
+            codes = packed >> half << 32 | packed & (1 << half) - 1
+        else:
+            codes = a << 32 | b
+            order = np.lexsort((at, codes))
+            at, codes = at[order], codes[order]
+        start = np.flatnonzero(np.diff(codes, prepend=-1))
+        size = np.diff(start, append=len(codes))
+        start, size = start[size >= LEAST_COUNT], size[size >= LEAST_COUNT]
+        kept = at[ranges(start, size)]
+        places[used:used + len(kept)] = kept
+        used += len(kept)
+        return _Pairs(codes[start], size, used - len(kept) + np.cumsum(size) - size, size)
+
+    pairs = count(np.arange(len(symbols) - 1))
+    while len(pairs.code):
+        level = max(LEAST_COUNT, int(pairs.count.max()) // 2)
+        chosen = _choose(pairs, level)
+        both = np.stack([pairs.code[chosen] >> 32, pairs.code[chosen] & 0xFFFFFFFF], axis=1)
+        first, second = both.astype(np.int32).T.copy()
+        sizes = pairs.size[chosen]
+        at = places[ranges(pairs.start[chosen], sizes)]
+        still = symbols[at] == np.repeat(first, sizes)
+        at, rule = at[still], np.repeat(np.arange(len(chosen), dtype=np.int32), sizes)[still]
+        still = symbols[following[at]] == second[rule]
+        at, rule = at[still], rule[still]
+        if (first == second).any():
+            same = np.flatnonzero((first == second)[rule])
+            # In a run of one symbol every other place counts.
+            run = np.append(True, following[at[same[:-1]]] != at[same[1:]])[:len(same)]
+            number = np.arange(len(same))
+            odd = (number - np.maximum.accumulate(np.where(run, number, 0))) % 2 == 1
+            at, rule = np.delete(at, same[odd]), np.delete(rule, same[odd])
+        pairs.count[chosen] = np.bincount(rule, minlength=len(chosen))
+        taken = pairs.count[chosen] >= level
+        at, rule = at[taken[rule]], (np.cumsum(taken) - 1)[rule[taken[rule]]]
+        pairs.count[chosen[taken]] = 0
+
+        gone = following[at]
+        next_symbol = len(lengths)
+        symbols[at], symbols[gone] = next_symbol + rule, -1
+        after = following[gone]
+        following[at], previous[after] = after, at
+        rules.append(both[taken])
+        lengths = np.append(lengths, lengths[both[taken]].sum(axis=1))
+        before = previous[at]
+        new = count(np.concatenate([before[symbols[before] < next_symbol], at]))
+        left = pairs.count >= LEAST_COUNT
+        pairs = _Pairs(*(np.concatenate([old[left], more]) for old, more in zip(pairs, new, strict=True)))
+    alive = symbols[1:-1] >= 0
+    return (Grammar(symbols[1:-1][alive].astype(np.int64), np.concatenate(rules), lengths[first_symbol:], first_symbol),
+            np.concatenate([[0], np.cumsum(alive)])[bounds])
 
 
 def expand(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarray:
     """The ids that symbols ``start`` to ``end`` stand for."""
-    ids = grammar.symbols[start:end]
-    while len(high := np.flatnonzero(ids >= grammar.first_symbol)):
-        pairs = grammar.rules[ids[high] - grammar.first_symbol]
+    symbols, first = grammar.symbols[start:end], grammar.first_symbol
+    replaced = symbols >= first
+    rule = symbols[replaced] - first
+    used = np.zeros(len(grammar.rules), bool)
+    used[rule] = True
+    # Each rule in use is expanded once.
+    ids = np.flatnonzero(used) + first
+    while len(high := np.flatnonzero(ids >= first)):
+        pairs = grammar.rules[ids[high] - first]
         ids = np.insert(ids, high + 1, pairs[:, 1])
         ids[high + np.arange(len(high))] = pairs[:, 0]
-    return ids
+    size = np.where(used, grammar.lengths, 0)
+    sizes = np.ones(len(symbols), np.int64)
+    sizes[replaced] = size[rule]
+    found = np.repeat(symbols, sizes)
+    found[np.repeat(replaced, sizes)] = ids[ranges((np.cumsum(size) - size)[rule], size[rule])]
+    return found
 
 
 @lru_cache(1)
-def _words(model: str) -> Words:
-    return Words(model)
+def _encoder(model: str) -> Encoder:
+    return Encoder(model)
 
 
 def _blocks(model: str):
     """Blocks of the partition's documents, in the order they come."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard, number = _words(model), TaskContext.get().partitionId(), 0
+        encoder, shard, number = _encoder(model), TaskContext.get().partitionId(), 0
         keys, ids, bounds, size = [], [], [np.zeros(1, np.int64)], 0
 
         def block() -> pa.RecordBatch:
-            grammar, at = compress(np.concatenate(ids), np.concatenate(bounds), words.vocabulary)
+            grammar, at = compress(np.concatenate(ids), np.concatenate(bounds), encoder.vocabulary)
             values = {"shard": shard, "block": number, "n_ids": size,
                       "keys": pa.concat_arrays(keys).to_pylist(), "bounds": at.astype("<u4").tobytes(),
                       "symbols": grammar.symbols.astype("<u4").tobytes(),
@@ -168,7 +322,7 @@ def _blocks(model: str):
 
         for batch in batches:
             for texts in text_groups(batch.column(1), 4 << 20):
-                found, starts = words.encode(texts)
+                found, starts = encoder.encode(texts)
                 keys.append(batch.column(0).slice(texts.first, len(starts) - 1))
                 ids.append(found)
                 bounds.append(size + starts[1:])
