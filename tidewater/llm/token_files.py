@@ -43,7 +43,7 @@ OTHER, SPACE, LETTER, SYMBOL, APOSTROPHE = range(5)
 KINDS = np.full(256, OTHER, np.uint8)
 KINDS[:128] = [SPACE if WHITE_SPACE[i] else LETTER if chr(i).isalpha() else APOSTROPHE if chr(i) == "'" else SYMBOL
                for i in range(128)]
-BLOCK = ("shard int, block int, n_ids long, keys array<long>, bounds binary, symbols binary, "
+BLOCK = ("shard int, start long, n_ids long, keys array<long>, bounds binary, symbols binary, "
          "rules binary, lengths binary, first_symbol int")
 
 
@@ -211,9 +211,8 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Gr
     used = 0
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(first_symbol, np.int64)
 
-    def count(at: np.ndarray) -> _Pairs:
+    def count(at: np.ndarray, a: np.ndarray, b: np.ndarray) -> _Pairs:
         nonlocal used
-        a, b = symbols[at], symbols[following[at]]
         inner = (a != END) & (b != END)
         at, a, b = at[inner], a[inner].astype(np.int64), b[inner]
         half, whole = len(lengths).bit_length(), len(symbols).bit_length()
@@ -235,7 +234,7 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Gr
         used += len(kept)
         return _Pairs(codes[start], size, used - len(kept) + np.cumsum(size) - size, size)
 
-    pairs = count(np.arange(len(symbols) - 1))
+    pairs = count(np.arange(len(symbols) - 1, dtype=np.int32), symbols[:-1], symbols[1:])
     while len(pairs.code):
         level = max(LEAST_COUNT, int(pairs.count.max()) // 2)
         chosen = _choose(pairs, level)
@@ -255,7 +254,8 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Gr
             odd = (number - np.maximum.accumulate(np.where(run, number, 0))) % 2 == 1
             at, rule = np.delete(at, same[odd]), np.delete(rule, same[odd])
         pairs.count[chosen] = np.bincount(rule, minlength=len(chosen))
-        taken = pairs.count[chosen] >= level
+        # Counts were upper bounds; what fell far below the level waits for its turn.
+        taken = pairs.count[chosen] >= max(LEAST_COUNT, level // 2)
         at, rule = at[taken[rule]], (np.cumsum(taken) - 1)[rule[taken[rule]]]
         pairs.count[chosen[taken]] = 0
 
@@ -267,7 +267,8 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Gr
         rules.append(both[taken])
         lengths = np.append(lengths, lengths[both[taken]].sum(axis=1))
         before = previous[at]
-        new = count(np.concatenate([before[symbols[before] < next_symbol], at]))
+        beside = np.concatenate([before[symbols[before] < next_symbol], at])
+        new = count(beside, symbols[beside], symbols[following[beside]])
         left = pairs.count >= LEAST_COUNT
         pairs = _Pairs(*(np.concatenate([old[left], more]) for old, more in zip(pairs, new, strict=True)))
     alive = symbols[1:-1] >= 0
@@ -304,18 +305,18 @@ def _encoder(model: str) -> Encoder:
 def _blocks(model: str):
     """Blocks of the partition's documents, in the order they come."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number = _encoder(model), TaskContext.get().partitionId(), 0
+        encoder, shard, written = _encoder(model), TaskContext.get().partitionId(), 0
         keys, ids, bounds, size = [], [], [np.zeros(1, np.int64)], 0
 
         def block() -> pa.RecordBatch:
             grammar, at = compress(np.concatenate(ids), np.concatenate(bounds), encoder.vocabulary)
-            values = {"shard": shard, "block": number, "n_ids": size,
+            values = {"shard": shard, "start": written, "n_ids": size,
                       "keys": pa.concat_arrays(keys).to_pylist(), "bounds": at.astype("<u4").tobytes(),
                       "symbols": grammar.symbols.astype("<u4").tobytes(),
                       "rules": grammar.rules.astype("<u4").tobytes(),
                       "lengths": grammar.lengths.astype("<u4").tobytes(),
                       "first_symbol": grammar.first_symbol}
-            kinds = {"shard": pa.int32(), "block": pa.int32(), "n_ids": pa.int64(),
+            kinds = {"shard": pa.int32(), "start": pa.int64(), "n_ids": pa.int64(),
                      "keys": pa.list_(pa.int64()), "first_symbol": pa.int32()}
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], kinds.get(k, pa.binary())) for k, v in values.items()], list(values))
@@ -329,8 +330,8 @@ def _blocks(model: str):
                 size += len(found)
                 if size >= BLOCK_IDS:
                     yield block()
+                    written += size
                     keys, ids, bounds, size = [], [], [np.zeros(1, np.int64)], 0
-                    number += 1
         if keys:
             yield block()
     return run
@@ -381,15 +382,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     little-endian 32-bit ids, with the end id) of every document in the files."""
     blocks = spark.read.schema(BLOCK).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per written partition, then one per block.
+    # One row per partition that was written, so these rows can go to every task.
     shards = (blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
               .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before")))
-    starts = (blocks.select("shard", "block", "n_ids").join(shards, "shard")
-              .select("shard", "block",
-                      (F.col("_before") + F.coalesce(F.sum("n_ids").over(inside), F.lit(0))).alias("start")))
-    return blocks.join(starts, ["shard", "block"]).mapInArrow(
-        _documents, "key long, start long, tokens binary")
+    return (blocks.join(F.broadcast(shards), "shard")
+            .withColumn("start", F.col("start") + F.col("_before")).drop("_before")
+            .mapInArrow(_documents, "key long, start long, tokens binary"))
 
 
 def tokenise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
