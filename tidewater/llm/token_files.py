@@ -205,9 +205,9 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Gr
     """
     # Symbols with an end id on both sides; each knows its neighbours, replaced ones are -1.
     symbols = np.concatenate([[END], ids, [END]], dtype=np.int32)
-    following = np.arange(1, len(symbols) + 1, dtype=np.int32)
-    previous = np.arange(-1, len(symbols) - 1, dtype=np.int32)
-    places = np.empty(3 * len(symbols), np.int32)
+    following = np.arange(1, len(symbols) + 1)
+    previous = np.arange(-1, len(symbols) - 1)
+    places = np.empty(3 * len(symbols), np.int64)
     used = 0
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(first_symbol, np.int64)
 
@@ -234,7 +234,7 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Gr
         used += len(kept)
         return _Pairs(codes[start], size, used - len(kept) + np.cumsum(size) - size, size)
 
-    pairs = count(np.arange(len(symbols) - 1, dtype=np.int32), symbols[:-1], symbols[1:])
+    pairs = count(np.arange(len(symbols) - 1), symbols[:-1], symbols[1:])
     while len(pairs.code):
         level = max(LEAST_COUNT, int(pairs.count.max()) // 2)
         chosen = _choose(pairs, level)
@@ -243,7 +243,7 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int) -> tuple[Gr
         sizes = pairs.size[chosen]
         at = places[ranges(pairs.start[chosen], sizes)]
         still = symbols[at] == np.repeat(first, sizes)
-        at, rule = at[still], np.repeat(np.arange(len(chosen), dtype=np.int32), sizes)[still]
+        at, rule = at[still], np.repeat(np.arange(len(chosen)), sizes)[still]
         still = symbols[following[at]] == second[rule]
         at, rule = at[still], rule[still]
         if (first == second).any():
