@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidewater.operators import keyed
-from tidewater.operators.relational import regex_match, where_greater
+from tidewater.operators.relational import lookup_join, regex_match, where_greater
 
 # Made-up contact addresses for the test.
 ADDRESSES = [(1, "Sun st 1"), (2, "Vale 2"), (3, "Oak 3"), (4, "Sea 4"), (5, None)]
@@ -86,6 +86,17 @@ def test_insert_with_ids_rejects_existing_and_repeated(spark):
     assert result.rejected.count() + 1 == batch.count()
 
 
+def test_lookup_join_deals_a_frequent_key_over_parts(spark):
+    rows = spark.createDataFrame([(1, i) for i in range(3000)] + [(None, i) for i in range(500)]
+                                 + [(k, 0) for k in range(2, 1500)], "k long, v long")
+    lookup = rows.where("k != 7").groupBy("k").agg(F.count("*").alias("n"))
+    joined = lookup_join(rows, lookup, "k", "n")
+    plain = rows.join(lookup, "k", "left")
+    assert joined.columns == ["k", "v", "n"]
+    assert sorted(map(str, joined.collect())) == sorted(map(str, plain.collect()))
+    assert lookup_join(rows.limit(0), lookup.limit(0), "k", "n").count() == 0
+
+
 def test_generated_ids_are_unique_and_stable(spark, tmp_path):
     table = spark.createDataFrame([(5, "a"), (9, "b")], "_id long, v string")
     rows = spark.createDataFrame([("n",)] * 50, "v string").repartition(4)

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.relational import lookup_join
+
 VERSION_COL = "version"
 
 
@@ -72,10 +74,10 @@ def insert_with_ids(table: DataFrame, batch: DataFrame, key: str = "_id") -> Ins
     Rejected rows come back with ``reason`` 'existing id' or
     'repeated in batch'.
     """
-    per_key = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-    existing = table.select(key).withColumn("_exists", F.lit(True))
-    marked = (batch.join(per_key, key, "left")
-              .join(existing, key, "left")
+    existing = table.select(key).distinct().withColumn("_exists", F.lit(True))
+    per_key = (batch.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+               .join(existing, key, "left"))
+    marked = (lookup_join(batch, per_key, key, "_copies")
               .withColumn("_exists", F.coalesce("_exists", F.lit(False))))
     accepted = marked.where(~F.col("_exists") & (F.col("_copies") == 1)).drop("_exists", "_copies")
     rejected = (marked.where(F.col("_exists") | (F.col("_copies") > 1))

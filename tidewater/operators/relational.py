@@ -12,6 +12,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: A key with more than one in this many rows is split over PARTS joins of its own.
+HOT_SHARE = 1000
+PARTS = 64
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, key: str, rows: str) -> DataFrame:
+    """Left join to a table with one row per key, where some keys may fill much of ``df``.
+
+    ``rows`` is a column of ``lookup``: how many rows of ``df`` have the key; an
+    estimate will do, as it only decides how rows are spread. Fewer than
+    ``HOT_SHARE`` keys can be frequent, so their list goes to every task; their
+    rows, and those without a key, are dealt over ``PARTS`` parts. The result has
+    ``key`` first, then the other columns of both.
+    """
+    total = lookup.agg(F.sum(rows).alias("_total"))
+    hot = F.broadcast(lookup.crossJoin(F.broadcast(total))
+                      .where(F.col(rows) * HOT_SHARE > F.col("_total"))
+                      .select(key, F.lit(True).alias("_hot")))
+    part = (F.monotonically_increasing_id() % PARTS).cast("int")
+    dealt = (df.join(hot, key, "left")
+             .withColumn("_part", F.when(F.col("_hot") | F.col(key).isNull(), part).otherwise(0))
+             .drop("_hot"))
+    last = F.when(F.col("_hot"), PARTS - 1).otherwise(0)
+    copied = (lookup.join(hot, key, "left")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), last))).drop("_hot"))
+    return dealt.join(copied, [key, "_part"], "left").drop("_part")
+
+
 def project(df: DataFrame, include: list[str] | dict[str, Column | str],
             keep_id: str | None = None) -> DataFrame:
     """Keeps (list) or renames/derives (dict of name -> column) columns.
