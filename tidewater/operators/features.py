@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from tidewater.functions.text import terms_of, with_cleansed_tokens
 from tidewater.operators.ranking import global_rank
+from tidewater.operators.relational import lookup_join
 
 HASH_BUCKETS = 1 << 18
 ROW_ID = "_row"
@@ -125,12 +126,16 @@ def count_vectors(df: DataFrame, vocab_index: DataFrame, tokens_col: str = "toke
 
 def presence(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens",
              keep: list[str] | None = None) -> DataFrame:
-    """Per row: ``present`` = its distinct tokens found in the vocabulary, sorted."""
+    """Per row: ``present`` = its distinct tokens found in the vocabulary, sorted.
+
+    ``vocab`` has ``term`` and ``doc_freq``, as ``vocabulary_counts`` returns them;
+    frequent terms are spread over many tasks.
+    """
     keep = keep or ["tweet_id"]
     rows = df.withColumn(ROW_ID, F.monotonically_increasing_id())
     exploded = rows.select(ROW_ID, *keep, F.explode_outer(F.array_distinct(tokens_col)).alias("_t"))
-    known = vocab.select(F.col("term").alias("_t"), F.lit(True).alias("_known"))
-    joined = exploded.join(known, "_t", "left")
+    known = vocab.select(F.col("term").alias("_t"), "doc_freq", F.lit(True).alias("_known"))
+    joined = lookup_join(exploded, known, "_t", "doc_freq")
     grouped = joined.groupBy(ROW_ID, *keep).agg(
         F.sort_array(F.collect_list(F.when(F.col("_known"), F.col("_t")))).alias("present"))
     return grouped.select(*keep, "present")

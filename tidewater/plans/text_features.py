@@ -47,7 +47,7 @@ def vocabulary_array(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def presence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known distinct tokens of each evaluation post, sorted."""
-    vocab = vocabulary_counts(spark, tables_dir).select("term")
+    vocab = vocabulary_counts(spark, tables_dir)
     return feat.presence(tokens_of(spark, tables_dir, "eval_posts"), vocab)
 
 
