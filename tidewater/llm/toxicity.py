@@ -101,23 +101,24 @@ def maximal_segments(places: list[int], before: list[float], after: list[float])
     """All maximal scoring segments as [first, last, sum before, sum after].
 
     Takes the tokens that score above zero, with the running sums before and
-    after each. Every token is merged at most once, so the scan is linear.
+    after each. Every segment knows the nearest earlier one that starts from a
+    lower sum, so none is passed over twice and the scan is linear.
     """
     found: list[list] = []
+    lower: list[int] = []
     for place, low, high in zip(places, before, after, strict=True):
-        segment = [place, place, low, high]
-        waiting: list[list] = []
-        while found:
-            if found[-1][2] >= segment[2]:
-                waiting.append(found.pop())
-            elif found[-1][3] >= segment[3]:
+        segment, at = [place, place, low, high], len(found) - 1
+        while True:
+            while at >= 0 and found[at][2] >= segment[2]:
+                at = lower[at]
+            if at < 0 or found[at][3] >= high:
                 break
-            else:
-                left = found.pop()
-                segment = [left[0], place, left[2], high]
-                waiting = []
-        found += waiting[::-1]
+            segment = [found[at][0], place, found[at][2], high]
+            left = lower[at]
+            del found[at:], lower[at:]
+            at = left
         found.append(segment)
+        lower.append(at)
     return found
 
 
