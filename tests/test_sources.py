@@ -127,6 +127,29 @@ def test_zipped_csv_scan(spark, tmp_path):
     assert scan.malformed.count() == 1
 
 
+def test_zip_members_are_read_in_bounded_batches(tmp_path):
+    import pyarrow as pa
+
+    from tidewater.sources import zipped
+    rows = 3 * zipped.BATCH_RECORDS + 7
+    with zipfile.ZipFile(tmp_path / "a.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("one.csv", "".join(f'0,{i},d,q,u,"text\n{i}"\n' for i in range(rows)))
+        zf.writestr("two.csv", "4,1,d,q,u,last\n")
+    content = (tmp_path / "a.zip").read_bytes()
+    with zipfile.ZipFile(tmp_path / "b.zip", "w") as zf:
+        zf.writestr("two.csv", "4,1,d,q,u,last\n")
+    # A letter is changed for the test, so the checksum is wrong.
+    damaged = (tmp_path / "b.zip").read_bytes().replace(b"last", b"lost", 1)
+    archives = pa.RecordBatch.from_pydict({"path": ["a", "b"], "content": [content, damaged]},
+                                          schema=pa.schema([("path", pa.string()), ("content", pa.binary())]))
+    found = list(zipped._explode_archives("*.csv", "ISO-8859-1")(iter([archives])))
+    assert max(b.num_rows for b in found) <= zipped.BATCH_RECORDS
+    records = [r for b in found for r in b.to_pylist()]
+    assert [int(r["f1"]) for r in records if r["member"] == "one.csv"] == list(range(rows))
+    assert [(r["archive"], r["ok"], r["f5"]) for r in records if r["member"] == "two.csv"] == [
+        ("a", True, "last"), ("b", False, None)]
+
+
 def test_split_fields_and_casts(spark):
     from tidewater.functions.numeric import cast_columns, percent
     from tidewater.functions.text import split_fields

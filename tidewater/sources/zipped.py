@@ -2,13 +2,15 @@
 
 A zip archive cannot be split, so each archive is read whole by one task:
 ``binaryFile`` lists the archives and hands each one's bytes to a
-``mapInPandas`` step that opens it, picks the members whose names match, and
-splits them into CSV records. Typing and validation then happen in Spark, as
+``mapInArrow`` step that opens it, picks the members whose names match, and
+splits them into CSV records. Members are unpacked as they are read, so a task
+holds the packed archive and one batch of records. Typing and validation then happen in Spark, as
 for a plain CSV scan. Archives that cannot be opened are reported, not fatal.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import fnmatch
 import io
@@ -31,11 +33,24 @@ ARROW_SCHEMA = pa.schema([("archive", pa.string()), ("member", pa.string()), ("o
                           ("n_fields", pa.int32())]
                          + [(f"f{i}", pa.string()) for i in range(6)])
 FIELD_COUNT = 6
+CHUNK_BYTES = 1 << 20
+#: Records, and characters in them, that a task holds at once.
+BATCH_RECORDS = 5000
+BATCH_CHARS = 4_000_000
 
 
-def _records(archive: str, content: bytes, member_pattern: str, encoding: str) -> Iterator[dict]:
+def _check_member(zf: zipfile.ZipFile, name: str, encoding: str) -> None:
+    """Reads a member to its end; a damaged or wrongly encoded one raises an error."""
+    decoder = codecs.getincrementaldecoder(encoding)()
+    with zf.open(name) as member:
+        while chunk := member.read(CHUNK_BYTES):
+            decoder.decode(chunk)
+    decoder.decode(b"", True)
+
+
+def _records(archive: str, content: pa.Buffer, member_pattern: str, encoding: str) -> Iterator[dict]:
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(pa.BufferReader(content))
         names = [n for n in zf.namelist() if fnmatch.fnmatch(n.rsplit("/", 1)[-1], member_pattern)]
     except (zipfile.BadZipFile, OSError, ValueError):
         yield {"archive": archive, "member": None, "ok": False, "n_fields": None}
@@ -43,26 +58,32 @@ def _records(archive: str, content: bytes, member_pattern: str, encoding: str) -
     csv.field_size_limit(sys.maxsize)
     for name in names:
         try:
-            text = zf.read(name).decode(encoding)
+            _check_member(zf, name, encoding)
         except (zipfile.BadZipFile, zlib.error, OSError, ValueError, NotImplementedError, RuntimeError):
             yield {"archive": archive, "member": name, "ok": False, "n_fields": None}
             continue
-        for fields in csv.reader(io.StringIO(text, newline=""), doublequote=True,
-                                 quoting=csv.QUOTE_NOTNULL):
-            row = {"archive": archive, "member": name, "ok": True, "n_fields": len(fields)}
-            if len(fields) == FIELD_COUNT:
-                row.update({f"f{i}": v for i, v in enumerate(fields)})
-            yield row
+        with zf.open(name) as member:
+            for fields in csv.reader(io.TextIOWrapper(member, encoding, newline=""), doublequote=True,
+                                     quoting=csv.QUOTE_NOTNULL):
+                row = {"archive": archive, "member": name, "ok": True, "n_fields": len(fields)}
+                if len(fields) == FIELD_COUNT:
+                    row.update({f"f{i}": v for i, v in enumerate(fields)})
+                yield row
 
 
 def _explode_archives(member_pattern: str, encoding: str):
+    """Records of archives in batches of bounded size, however large a member is."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = batch.to_pydict()
-            rows = []
-            for path, content in zip(cols["path"], cols["content"]):
-                rows.extend(_records(path, content, member_pattern, encoding))
-            yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
+            for path, content in zip(batch["path"], batch["content"]):
+                rows, size = [], 0
+                for row in _records(path.as_py(), content.as_buffer(), member_pattern, encoding):
+                    rows.append(row)
+                    size += sum(len(row.get(f"f{i}") or "") for i in range(FIELD_COUNT))
+                    if len(rows) == BATCH_RECORDS or size > BATCH_CHARS:
+                        yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
     return run
 
 
