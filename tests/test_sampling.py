@@ -108,3 +108,13 @@ def test_equal_rows_are_drawn_one_by_one(spark):
     assert split.count() == 4000
     assert 0 < abs(split.where("is_test").count() - 1200) < 4 * (0.21 * 4000) ** 0.5
     assert abs(sampling.sample_about(df.repartition(7), 500, 1).count() - 500) < 4 * 500 ** 0.5
+
+
+def test_a_small_sample_shuffles_few_rows_and_draws_the_same(spark):
+    rows = spark.range(20_000).selectExpr("id % 15000 AS id", "IF(id % 7 = 0, NULL, repeat('x', 50)) AS text")
+    rows = rows.unionByName(spark.range(3000).selectExpr("-1L AS id", "'often' AS text"))
+    left = sampling._may_be_drawn(rows, "sample", 3, 0.01)
+    drawn = sampling._drawn(rows, "sample", 3, 0.01).where("_drawn").drop("_drawn")
+    again = sampling._drawn(left, "sample", 3, 0.01).where("_drawn").drop("_drawn")
+    assert sorted(map(str, drawn.collect())) == sorted(map(str, again.collect()))
+    assert left.where("id >= 0").count() < 2000 and left.where("id < 0").count() == 3000
