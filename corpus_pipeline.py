@@ -47,8 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds each document's packed token ids."""
-    return encode_texts(docs, decode=False)
+    """Adds each document's packed token ids, once they decode to its text."""
+    coded = encode_texts(docs)
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    error = F.raise_error(F.lit("the tokens of a document don't decode to its text")).cast("binary")
+    return coded.withColumn("tokens", F.when(same, F.col("tokens")).otherwise(error)).drop("decoded")
 
 
 STAGES = [

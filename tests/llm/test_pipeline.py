@@ -51,6 +51,15 @@ def test_stages_keep_clean_documents_and_all_columns(spark, documents, tmp_path)
         assert np.frombuffer(r.tokens, "<u4").max() < 50_256
 
 
+def test_tokens_are_decoded_and_compared_with_the_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    assert corpus_pipeline.encode(spark, docs, "").columns == ["doc_id", "text", "tokens"]
+    monkeypatch.setattr(corpus_pipeline, "encode_texts", lambda docs, **_: docs.selectExpr(
+        "*", "CAST('ab' AS binary) AS tokens", "CAST('some test' AS binary) AS decoded"))
+    with pytest.raises(Exception, match="don't decode to its text"):
+        corpus_pipeline.encode(spark, docs, "").collect()
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], FIELDS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
