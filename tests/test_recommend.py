@@ -82,3 +82,13 @@ def test_similar_items_match_every_pair(spark, monkeypatch, tile, piece):
     assert [s for _, s in map(got.get, sorted(got))] == pytest.approx([s for _, s in map(expected.get, sorted(got))], abs=2e-6)
     assert sum(got[x][0] != expected[x][0] for x in got) <= 1
     assert similarity.similar_items(table.limit(0)).collect() == []
+
+
+def test_popular_items_are_shared_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PIECE_RATINGS", 200)
+    # The first 20 of 200 items have nearly all ratings.
+    rows = [(u, i, 1.0) for u in range(100) for i in range(20)] + [(0, i, 1.0) for i in range(20, 200)]
+    means = spark.createDataFrame(rows, "user long, item long, mean double")
+    numbered = means.groupBy("item").agg(F.lit(1.0).alias("norm"), (F.first("item") + 1).alias("number"))
+    work = similarity._dealt(means, numbered, 11).groupBy("low", "high", "piece").count()
+    assert work.agg(F.max("count")).first()[0] <= 3 * 200

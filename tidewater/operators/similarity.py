@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import global_rank
+from tidewater.session import run_dir
 
 TILE_ITEMS = 1024
 #: Ratings in one piece of work, on average.
-PIECE_RATINGS = 5_000_000
+PIECE_RATINGS = 500_000
 PRODUCTS = 1 << 21
+MOST_PARTITIONS = 4096
 
 
 def _products(rows: pa.Table, tile: int) -> pa.Table:
@@ -53,6 +55,27 @@ def _products(rows: pa.Table, tile: int) -> pa.Table:
     return pa.table({"a": np.minimum(a, b)[once], "b": np.maximum(a, b)[once], "dot": table[found][once]})
 
 
+def _dealt(means: DataFrame, numbered: DataFrame, tiles: int) -> DataFrame:
+    """Ratings by tile pair (``low``, ``high``) and ``piece``, about PIECE_RATINGS in each at most."""
+    # Neighbouring items go to different tiles, so that tiles have about as many ratings each.
+    path = run_dir(means.sparkSession, "tiled-ratings")
+    means.join(numbered, "item").select(
+        "user", "item", (F.col("mean") / F.col("norm")).alias("weight"),
+        (F.col("number") % tiles).cast("int").alias("tile"),
+        F.floor(F.col("number") / tiles).cast("int").alias("slot")).write.parquet(path)
+    placed = means.sparkSession.read.parquet(path)
+    # A rating meets only the tiles in which its user rated something.
+    users = placed.groupBy("user").agg(F.collect_set("tile").alias("others"), F.count("*").alias("n"))
+    met = users.agg(F.sum(F.col("n") * F.size("others"))).first()[0] or 0
+    pieces = max(1, math.ceil(met / (tiles * (tiles + 1) / 2) / PIECE_RATINGS))
+    return (placed.join(users.select("user", "others"), "user").withColumn("other", F.explode("others"))
+            .select("user", "item", "weight", "slot", (F.col("tile") > F.col("other")).cast("int").alias("side"),
+                    (F.col("tile") == F.col("other")).alias("same"), F.least("tile", "other").alias("low"),
+                    F.greatest("tile", "other").alias("high"),
+                    F.pmod(F.xxhash64("user"), F.lit(pieces)).alias("piece"))
+            .repartition(min(tiles * (tiles + 1) // 2 * pieces, MOST_PARTITIONS), "low", "high", "piece"))
+
+
 def similar_items(ratings: DataFrame, k: int = 10, user_col: str = "user_id", item_col: str = "movie_id",
                   rating_col: str = "rating", digits: int = 6, tile: int = TILE_ITEMS) -> DataFrame:
     """``item, rank, similar_id, similarity``: the ``k`` items most similar to each.
@@ -67,18 +90,7 @@ def similar_items(ratings: DataFrame, k: int = 10, user_col: str = "user_id", it
     norms = means.groupBy("item").agg(F.sqrt(F.sum(F.col("mean") * F.col("mean"))).alias("norm")).where("norm > 0")
     numbered = global_rank(norms, [F.col("item").asc()], "number")
     tiles = (numbered.agg(F.max("number")).first()[0] or 0) // tile + 1
-    # Every rating meets all tiles, and there are tiles * (tiles + 1) / 2 pairs of them.
-    pieces = max(1, math.ceil(2 * means.count() / (tiles + 1) / PIECE_RATINGS))
-    placed = means.join(numbered, "item").select(
-        "user", "item", (F.col("mean") / F.col("norm")).alias("weight"),
-        F.floor(F.col("number") / tile).cast("int").alias("tile"),
-        (F.col("number") % tile).cast("int").alias("slot"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    dots = (placed.withColumn("other", other)
-            .select("user", "item", "weight", "slot", (F.col("tile") > F.col("other")).cast("int").alias("side"),
-                    (F.col("tile") == F.col("other")).alias("same"), F.least("tile", "other").alias("low"),
-                    F.greatest("tile", "other").alias("high"),
-                    F.pmod(F.xxhash64("user"), F.lit(pieces)).alias("piece"))
+    dots = (_dealt(means, numbered, tiles)
             .groupBy("low", "high", "piece").applyInArrow(lambda rows: _products(rows, tile), "a long, b long, dot double")
             .groupBy("a", "b").agg(F.round(F.sum("dot"), digits).alias("similarity")).where("similarity > 0"))
     both = F.inline(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("similar_id")),
