@@ -212,6 +212,46 @@ def test_graph_finds_nearly_all_links():
     assert (points @ points.T >= 0.95).sum() * 0.9 <= len(a) == len(set(zip(a.tolist(), b.tolist(), strict=True)))
 
 
+def test_links_of_a_dense_group_come_in_slices(monkeypatch):
+    monkeypatch.setattr(embeddings, "COMPARED", 9000)
+    monkeypatch.setattr(embeddings, "CHECKED", 5000)
+    rng = np.random.default_rng(4)
+    points = embeddings._unit(np.ones((900, 8)) + 0.01 * rng.normal(size=(900, 8)))
+    levels = graph_index.build(points.astype(np.float32))
+    slices = list(embeddings.link_slices(points, levels, points, 0.95))
+    assert max(len(a) for a, _ in slices) <= 5000 and sum(len(a) for a, _ in slices) == 900 * 900
+
+
+def test_a_shard_is_put_together_from_its_strips(monkeypatch):
+    monkeypatch.setattr(embeddings, "STRIP_VECTORS", 130)
+    vectors = np.random.default_rng(2).normal(size=(500, 6))
+    ids = np.arange(500)
+    rows = pa.table({"dim": np.full(500, 6, np.int32), "part": np.zeros(500, np.int32), "node": ids,
+                     "copies": ids + 1, "vector": list(vectors)})
+    strips = embeddings._pack(True)(rows).to_pylist()
+    shard = embeddings.Shard(strips)
+    assert len(strips) == 4 and (shard.ids == ids).all() and (shard.copies == ids + 1).all()
+    assert np.allclose(shard.vectors, embeddings._unit(vectors))
+    expected = graph_index.build(embeddings._unit(vectors).astype(np.float32))
+    assert all((a == b).all() for a, b in zip(shard.levels, expected, strict=True))
+
+
+def test_embedding_links_over_several_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(embeddings, "TURN_BLOCKS", 3)
+    rng = np.random.default_rng(9)
+    points = np.repeat(rng.normal(size=(60, 12)), 5, axis=0) + 0.05 * rng.normal(size=(300, 12))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    near = embeddings._unit(points) @ embeddings._unit(points).T >= 0.95
+    reached = near
+    while ((more := reached @ near) != reached).any():
+        reached = more
+    for kind in ("double", "float"):
+        got = embeddings.link_embeddings(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"))
+        assert sorted(map(tuple, got.collect())) == [
+            (i, int(near[i].sum()) - 1, int(reached[i].argmax())) for i in range(300)]
+
+
 def test_embedding_groups(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.1]), (4, [0.0, 1.0]), (5, None), (6, [0.0, 0.0]), (7, [float("nan"), 1.0])]
     got = embeddings.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -40,7 +40,19 @@ SCAN_GAIN = 16
 MARGIN = 1e-4
 #: By how much the same cosine may differ between the search and a full scan.
 ROUNDING = 1e-6
-PACKED = "dim int, part int, ids binary, copies binary, vectors binary"
+#: Vectors in one row of a packed shard or block.
+STRIP_VECTORS = 8192
+STRIP = pa.schema([("dim", pa.int32()), ("part", pa.int32()), ("strip", pa.int32()), ("ids", pa.binary()),
+                   ("copies", pa.binary()), ("vectors", pa.binary()), ("graph", pa.list_(pa.binary()))])
+PACKED = "dim int, part int, strip int, ids binary, copies binary, vectors binary, graph array<binary>"
+#: Blocks that are looked up in a shard each time it is loaded.
+TURN_BLOCKS = 16
+#: Partitions a group of vectors, as groups differ in how long they take and small ones would share a task.
+SPREAD = 4
+MOST_PARTITIONS = 4096
+#: Pairs of vectors that a full scan compares at once, and that are checked in double precision at once.
+COMPARED = 4_000_000
+CHECKED = 50_000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -50,102 +62,139 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _pack(with_graph: bool):
-    """One row for a group of vectors, with their graph if asked for."""
+    """A group of vectors in strips of bounded size, with their part of each level of the graph if asked for."""
     def run(rows: pa.Table) -> pa.Table:
         ids = rows["node"].to_numpy()
         order = np.argsort(ids)  # ids are hashes, so this order is random but repeatable
         dim, part = rows["dim"][0].as_py(), rows["part"][0].as_py()
         vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)[order]
-        copies = rows["copies"].to_numpy()[order]
-        values = {"dim": [dim], "part": [part], "ids": [ids[order].tobytes()],
-                  "copies": [copies.tobytes()], "vectors": [vectors.astype("<f8").tobytes()]}
-        if with_graph:
-            levels = build(_unit(vectors).astype(np.float32))
-            values["graph"] = [[level.astype("<i4").tobytes() for level in levels]]
-        return pa.table(values).cast(pa.schema(
-            [("dim", pa.int32()), ("part", pa.int32()), ("ids", pa.binary()), ("copies", pa.binary()),
-             ("vectors", pa.binary()), *([("graph", pa.list_(pa.binary()))] if with_graph else [])]))
+        vectors = vectors.astype("<f4" if vectors.dtype == np.float32 else "<f8", copy=False)
+        ids, copies = ids[order], rows["copies"].to_numpy()[order]
+        levels = build(_unit(vectors).astype(np.float32)) if with_graph else []
+        cut = [slice(i, i + STRIP_VECTORS) for i in range(0, len(ids), STRIP_VECTORS)]
+        values = {"dim": [dim] * len(cut), "part": [part] * len(cut), "strip": range(len(cut)),
+                  **{name: [column[c].tobytes() for c in cut]
+                     for name, column in (("ids", ids), ("copies", copies), ("vectors", vectors))},
+                  "graph": [[level[c].astype("<i4").tobytes() for level in levels] for c in cut]}
+        return pa.table({f.name: pa.array(values[f.name], f.type) for f in STRIP})
     return run
 
 
-def find_links(shard: np.ndarray, levels: list[np.ndarray], queries: np.ndarray,
-               least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``queries`` and ``shard`` (unit vectors) whose cosine is at least ``least``."""
+def link_slices(shard: np.ndarray, levels: list[np.ndarray], queries: np.ndarray,
+                least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``queries`` and ``shard`` (unit vectors) whose cosine is at least ``least``.
+
+    They come in slices: the links of a large dense group are never held together.
+    """
     vectors, wanted = shard.astype(np.float32), queries.astype(np.float32)
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = wanted[audited] @ vectors.T
-    linked = (truth >= least - MARGIN).sum(axis=1)
     widest = min(WIDEST_BEAM, len(vectors))
-    truth = -np.sort(-np.partition(truth, -widest, axis=1)[:, -widest:], axis=1)
-    beam, a, b = FIRST_BEAM, [], []
-
-    def looked_up(rows: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        parts = [search(vectors, levels, wanted[rows[i:i + BATCH]], beam)
-                 for i in range(0, len(rows), BATCH)]
-        return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+    scanned = max(1, COMPARED // len(vectors))
+    linked, truth = [], []
+    for start in range(0, len(audited), scanned):
+        score = wanted[audited[start:start + scanned]] @ vectors.T
+        linked.append((score >= least - MARGIN).sum(axis=1))
+        truth.append(-np.sort(-np.partition(score, -widest, axis=1)[:, -widest:], axis=1))
+    linked, truth = np.concatenate(linked), np.concatenate(truth)
 
     def enough(beam: int) -> bool:
         expected = np.clip(linked, min(NEAREST, widest), min(beam, widest))
         farthest = np.take_along_axis(truth, expected[:, None] - 1, 1)
-        hits = (looked_up(audited, beam)[1] >= farthest - ROUNDING).sum(axis=1)
+        hits = (search(vectors, levels, wanted[audited], beam)[1] >= farthest - ROUNDING).sum(axis=1)
         return np.minimum(hits, expected).sum() >= RECALL * expected.sum()
 
+    def checked(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for i in range(0, len(a), CHECKED):
+            x, y = a[i:i + CHECKED], b[i:i + CHECKED]
+            exact = np.einsum("ij,ij->i", queries[x], shard[y]) >= least
+            yield x[exact], y[exact]
+
+    beam = FIRST_BEAM
     while not (passed := enough(beam)):
         beam *= 2
         if beam > WIDEST_BEAM or beam * levels[-1].shape[1] * SCAN_GAIN > len(vectors):
             break
     full = np.ones(len(queries), bool)
-    if passed:
-        found, score = looked_up(np.arange(len(queries)), beam)
+    for start in range(0, len(queries) if passed else 0, BATCH):
+        found, score = search(vectors, levels, wanted[start:start + BATCH], beam)
         near = score >= least - MARGIN
-        full = near.all(axis=1)
-        i, j = np.nonzero(near & ~full[:, None])
-        a.append(i)
-        b.append(found[i, j])
+        full[start:start + BATCH] = near.all(axis=1)
+        i, j = np.nonzero(near & ~near.all(axis=1)[:, None])
+        yield from checked(start + i, found[i, j])
     rest = np.flatnonzero(full)
-    for start in range(0, len(rest), BATCH):
-        i, j = np.nonzero(wanted[rest[start:start + BATCH]] @ vectors.T >= least - MARGIN)
-        a.append(rest[start + i])
-        b.append(j)
-    a, b = np.concatenate(a), np.concatenate(b)
-    exact = np.concatenate([np.einsum("ij,ij->i", queries[a[i:i + 100_000]], shard[b[i:i + 100_000]])
-                            for i in range(0, len(a), 100_000)] or [np.zeros(0)])
-    return a[exact >= least], b[exact >= least]
-
-
-def _roots(a: np.ndarray, b: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The smallest id that each row on either side reaches over the links."""
-    low_a, low_b = ids_a.copy(), ids_b.copy()
-    while True:
-        before = low_a.sum(), low_b.sum()
-        np.minimum.at(low_b, b, low_a[a])
-        np.minimum.at(low_a, a, low_b[b])
-        if before == (low_a.sum(), low_b.sum()):
-            return low_a, low_b
+    for start in range(0, len(rest), scanned):
+        i, j = np.nonzero(wanted[rest[start:start + scanned]] @ vectors.T >= least - MARGIN)
+        yield from checked(rest[start + i], j)
+
+
+def find_links(shard: np.ndarray, levels: list[np.ndarray], queries: np.ndarray,
+               least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All slices of ``link_slices`` together."""
+    none = np.zeros(0, np.int64)
+    a, b = zip((none, none), *link_slices(shard, levels, queries, least), strict=True)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Joins the groups of the nodes ``a`` and ``b``; ``root`` names each node's group by one of its nodes."""
+    while len(apart := np.flatnonzero(root[a] != root[b])):
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+class Shard:
+    """Vectors with their graph, put together from strips."""
+
+    def __init__(self, strips: list[dict]):
+        read = lambda name, kind: np.frombuffer(b"".join(s[name] for s in strips), kind)
+        self.ids, self.copies = read("ids", "<i8"), read("copies", "<i8")
+        dim = strips[0]["dim"]
+        self.vectors = _unit(_numbers(read("vectors", np.uint8), len(self.ids) * dim).reshape(-1, dim))
+        levels = [b"".join(level) for level in zip(*(s["graph"] for s in strips), strict=True)]
+        width = len(levels[-1]) // 4 // len(self.ids)
+        self.levels = [np.frombuffer(x, "<i4").reshape(-1, width) for x in levels]
+
+    def links(self, ids: np.ndarray, queries: np.ndarray, least: float) -> pa.RecordBatch:
+        """``node, root, n_links`` of every vector on either side that has a link."""
+        every = np.concatenate([ids, self.ids])
+        root, counts = np.arange(len(every)), np.zeros(len(every), np.int64)
+        hit = np.zeros(len(every), bool)
+        for a, b in link_slices(self.vectors, self.levels, queries, least):
+            other = ids[a] != self.ids[b]
+            a, b = a[other], b[other]
+            np.add.at(counts, a, self.copies[b])
+            hit[a] = hit[len(ids) + b] = True
+            _merge(root, a, len(ids) + b)
+        low = every.copy()
+        np.minimum.at(low, root, every)
+        return pa.RecordBatch.from_arrays([pa.array(c[hit]) for c in (every, low[root], counts)],
+                                          ["node", "root", "n_links"])
+
+
+def _numbers(data: np.ndarray, count: int) -> np.ndarray:
+    return data.view("<f4" if data.nbytes == 4 * count else "<f8")
 
 
 def _query(least: float):
-    """Links of each block in the shard beside it: ``node``, ``root``, ``n_links``."""
+    """Links of each block in the shard whose strips come before it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, strips, shard = None, [], None
         for batch in batches:
-            for row in batch.to_pylist():
-                read = lambda name, kind: np.frombuffer(row[name], kind)
-                ids, shard_ids = read("ids", "<i8"), read("shard_ids", "<i8")
-                copies = read("shard_copies", "<i8")
-                queries = _unit(read("vectors", "<f8").reshape(len(ids), -1))
-                shard = _unit(read("shard_vectors", "<f8").reshape(len(shard_ids), -1))
-                width = len(row["graph"][-1]) // 4 // len(shard)
-                levels = [np.frombuffer(x, "<i4").reshape(-1, width).astype(np.int64) for x in row["graph"]]
-                a, b = find_links(shard, levels, queries, least)
-                other = ids[a] != shard_ids[b]
-                a, b = a[other], b[other]
-                counts = np.bincount(a, copies[b], len(ids)).astype(np.int64)
-                low_a, low_b = _roots(a, b, ids, shard_ids)
-                hit_a, hit_b = np.unique(a), np.unique(b)
-                columns = [np.concatenate([ids[hit_a], shard_ids[hit_b]]),
-                           np.concatenate([low_a[hit_a], low_b[hit_b]]),
-                           np.concatenate([counts[hit_a], np.zeros(len(hit_b), np.int64)])]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "root", "n_links"])
+            for i in range(batch.num_rows):
+                row = {name: batch[name][i].as_py() for name in batch.schema.names}
+                if place != (place := (row["dim"], row["shard"], row["turn"])):
+                    strips, shard = [], None
+                if not row["asks"]:
+                    strips.append(row)
+                    continue
+                if strips:
+                    strips, shard = [], Shard(strips)
+                if shard:
+                    ids = np.frombuffer(row["ids"], "<i8")
+                    vectors = _numbers(np.frombuffer(row["vectors"], np.uint8), len(ids) * row["dim"])
+                    yield shard.links(ids, _unit(vectors.reshape(len(ids), -1)), least)
     return run
 
 
@@ -172,17 +221,24 @@ def link_embeddings(table: DataFrame, vector: str = "embedding", key: str = "vec
     def packed(parts: int, seed: int, graph: bool) -> DataFrame:
         part = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(parts)).cast("int")
         return (distinct.select("dim", part.alias("part"), "node", "copies", "vector")
-                .groupBy("dim", "part")
-                .applyInArrow(_pack(graph), PACKED + (", graph array<binary>" if graph else "")))
+                .repartition(min(SPREAD * parts, MOST_PARTITIONS), "dim", "part").groupBy("dim", "part")
+                .applyInArrow(_pack(graph), PACKED))
 
     index = stored(packed(shards, 1, True), "vector-graphs")
-    blocks = stored(packed(math.ceil(max(count, 1) / BLOCK_VECTORS), 2, False), "vector-blocks")
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    asked = blocks.select("dim", every.alias("shard"), "ids", "vectors")
-    held = index.select("dim", F.col("part").alias("shard"), F.col("ids").alias("shard_ids"),
-                        F.col("copies").alias("shard_copies"), F.col("vectors").alias("shard_vectors"), "graph")
-    links = stored(asked.join(held, ["dim", "shard"]).mapInArrow(
-        _query(least), "node long, root long, n_links long"), "vector-links")
+    n_blocks = math.ceil(max(count, 1) / BLOCK_VECTORS)
+    blocks = stored(packed(n_blocks, 2, False), "vector-blocks")
+    turns = math.ceil(n_blocks / TURN_BLOCKS)
+
+    def placed_by(shard: Column, turn: Column, asks: bool, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", shard).withColumn("turn", turn).withColumn("asks", F.lit(asks))
+
+    # A task reads a shard, strip by strip, and then the blocks to look up in it, one at a time.
+    held = placed_by(F.col("part"), F.explode(F.sequence(F.lit(0), F.lit(turns - 1))), False, index)
+    asked = placed_by(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), F.col("part") % turns, True, blocks)
+    place = ["dim", "shard", "turn"]
+    partitions = min(SPREAD * shards * turns, MOST_PARTITIONS)
+    links = stored(held.unionByName(asked).repartition(partitions, *place).sortWithinPartitions(*place, "asks", "strip")
+                   .mapInArrow(_query(least), "node long, root long, n_links long"), "vector-links")
 
     groups = connected_components(links.select("node", "root"), "node", "root")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
